@@ -36,3 +36,22 @@ def with_probability_columns(df, probability: str = "probability"):
             "prediction": argmax_class(probability),
         }
     )
+
+
+# Reference SQL (DuckDB) for the class columns of stored scoring rows, as a
+# common table expression named ``scored``; DuckDB lists are 1-based.
+SCORED_ROWS_SQL = """
+scored AS (
+  SELECT *,
+         probability[1] AS p0,
+         probability[2] AS p1,
+         list_max(probability) AS max_prob,
+         CASE WHEN list_max(probability) IS NULL THEN NULL
+              ELSE CAST(list_position(probability, list_max(probability)) - 1 AS DOUBLE) END AS prediction
+  FROM paragraph_scores
+)"""
+
+PROBABILITY_COLUMNS_SQL = f"""
+WITH {SCORED_ROWS_SQL}
+SELECT series, issue, pos, issue_label, scored_at, p0, p1, max_prob, prediction FROM scored
+"""

@@ -83,3 +83,53 @@ def validate_catalogue(
     accepted = checked.where(F.col("reason").isNull()).select(*columns)
     rejected = checked.where(F.col("reason").isNotNull()).select("series", "contents", "reason")
     return accepted, rejected
+
+
+# Reference SQL (DuckDB) for the directory queries.
+TAG_LABELS_SQL = """
+SELECT series, contents AS metadata,
+       CASE WHEN list_contains(string_split(contents, '; '), 'democratic') THEN 0.0
+            WHEN list_contains(string_split(contents, '; '), 'republican') THEN 1.0
+            WHEN list_contains(string_split(contents, '; '), 'independent') THEN 2.0
+            ELSE 3.0 END AS issue_label
+FROM catalogue
+WHERE series IS NOT NULL AND contents IS NOT NULL AND contents NOT IN ('xref', '(no report.)')
+"""
+
+TAG_LABELS_UNIQUE_SQL = f"""
+WITH labels AS ({TAG_LABELS_SQL}),
+best AS (SELECT series, min(issue_label) AS issue_label FROM labels GROUP BY series)
+SELECT b.series, min(l.metadata) AS metadata, b.issue_label
+FROM best b JOIN labels l ON l.series = b.series AND l.issue_label = b.issue_label
+GROUP BY b.series, b.issue_label
+"""
+
+CORPUS_BY_YEAR_SQL = """
+SELECT series, issue, date, text FROM issues
+WHERE date >= DATE '1869-01-01' AND date < DATE '1870-01-01'
+"""
+
+LABELLED_CORPUS_SQL = f"""
+SELECT c.series, c.issue, c.date, c.text, l.metadata, l.issue_label
+FROM ({CORPUS_BY_YEAR_SQL}) c JOIN ({TAG_LABELS_SQL}) l ON c.series = l.series
+"""
+
+VALIDATE_CATALOGUE_SQL = """
+WITH checked AS (
+  SELECT series, contents,
+         CASE WHEN series IS NULL THEN 'null_series'
+              WHEN contents IS NULL THEN 'null_contents'
+              WHEN contents IN ('xref', '(no report.)') THEN 'placeholder'
+              WHEN series NOT IN (SELECT series FROM issues WHERE series IS NOT NULL) THEN 'unmatched'
+         END AS early
+  FROM catalogue
+),
+variants AS (
+  SELECT series, count(DISTINCT contents) AS k FROM checked WHERE early IS NULL GROUP BY series
+)
+SELECT c.series, c.contents, coalesce(c.early, CASE WHEN v.k > 1 THEN 'conflict' END) AS reason
+FROM checked c LEFT JOIN variants v ON c.series = v.series
+WHERE coalesce(c.early, CASE WHEN v.k > 1 THEN 'conflict' END) IS NOT NULL
+"""
+
+CATALOGUE_CSV_ROUNDTRIP_SQL = "SELECT series, title, place, contents, first_year, last_year FROM catalogue"

@@ -94,3 +94,43 @@ def validate_issues(issues: DataFrame) -> tuple[DataFrame, DataFrame]:
         .select("series", "issue", "date", "text", "loaded_at")
     )
     return accepted, rejected
+
+
+# Reference SQL (DuckDB) for the corpus queries.  The whitespace class lists
+# the Unicode White_Space characters and U+001C to U+001F explicitly.
+WHITESPACE_CLASS_SQL = (
+    r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+)
+
+DEDUPE_ISSUES_SQL = """
+SELECT series, issue, date, text, loaded_at FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY issue
+    ORDER BY loaded_at DESC, text DESC NULLS LAST, date DESC NULLS LAST, series DESC NULLS LAST) AS rn
+  FROM issues)
+WHERE rn = 1
+"""
+
+VALIDATE_ISSUES_SQL = f"""
+WITH grouped AS (
+  SELECT series, issue, date, text, loaded_at, count(*) AS n FROM issues GROUP BY ALL
+),
+latest AS (SELECT issue, max(loaded_at) AS latest FROM issues GROUP BY issue),
+checked AS (
+  SELECT g.*, l.latest,
+         CASE WHEN date IS NULL THEN 'null_date'
+              WHEN text IS NULL THEN 'null_text'
+              WHEN regexp_full_match(text, '{WHITESPACE_CLASS_SQL}*') THEN 'blank_text'
+         END AS first_reason
+  FROM grouped g JOIN latest l USING (issue)
+)
+SELECT series, issue, date, loaded_at, first_reason AS reason
+FROM checked, range(n) t(i) WHERE first_reason IS NOT NULL
+UNION ALL
+SELECT series, issue, date, loaded_at, 'duplicate'
+FROM checked, range(n - 1) t(i) WHERE first_reason IS NULL
+UNION ALL
+SELECT series, issue, date, loaded_at, 'superseded'
+FROM checked WHERE first_reason IS NULL AND loaded_at < latest
+"""

@@ -167,3 +167,78 @@ def approx_quantiles(
     )
     pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("_vals").alias("value"))
     return agg.select(*group_cols, F.inline(pairs))
+
+
+# Reference SQL (DuckDB) for the distribution queries.  Bins are counted by
+# comparing each value with the computed edges, exactly as the edge rule
+# states, rather than by division.
+def _histogram_sql(values_sql: str, group: str | None = None, bins: int = BINS) -> str:
+    g = f"{group}, " if group else ""
+    by = f"GROUP BY {group}" if group else "HAVING count(*) > 0"
+    on = f"v.{group} = e.{group} AND " if group else ""
+    return f"""
+WITH vals AS ({values_sql}),
+ranges AS (
+  SELECT {g}CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+         CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi
+  FROM vals {by}
+),
+edges AS (
+  SELECT {g}CAST(i AS INTEGER) AS bin, lo + i * ((hi - lo) / {bins}) AS lower,
+         CASE WHEN i = {bins - 1} THEN hi ELSE lo + (i + 1) * ((hi - lo) / {bins}) END AS upper
+  FROM ranges, range({bins}) t(i)
+)
+SELECT {g}bin, lower, upper,
+       (SELECT count(*) FROM vals v
+        WHERE {on}v.v >= e.lower AND (v.v < e.upper OR (e.bin = {bins - 1} AND v.v <= e.upper))) AS count
+FROM edges e
+"""
+
+
+_P0_VALUES_SQL = "SELECT series, probability[1] AS v FROM paragraph_scores WHERE probability[1] IS NOT NULL"
+
+SCORE_HISTOGRAM_SQL = _histogram_sql(_P0_VALUES_SQL)
+
+GROUP_HISTOGRAMS_SQL = _histogram_sql(_P0_VALUES_SQL, group="series")
+
+SCORE_DENSITY_SQL = f"""
+WITH vals AS ({_P0_VALUES_SQL}),
+stats AS (SELECT count(*) AS n, min(v) AS lo, max(v) AS hi, stddev_samp(v) AS sd FROM vals),
+kernel AS (SELECT n, lo, hi, sd * pow(n, -0.2) AS h FROM stats WHERE n >= 2 AND sd > 0),
+grid AS (
+  SELECT CAST(j AS INTEGER) AS point, lo + j * ((hi - lo) / {DENSITY_POINTS - 1}) AS x, n, h, lo, hi
+  FROM kernel, range({DENSITY_POINTS}) t(j)
+)
+SELECT point, x,
+       sum(exp(-0.5 * ((x - v) / h) * ((x - v) / h))) / (n * h * sqrt(2 * pi())) AS density,
+       sum(exp(-0.5 * ((x - v) / h) * ((x - v) / h))) / (n * h * sqrt(2 * pi())) * n * (hi - lo) / {BINS} AS scaled
+FROM grid, vals GROUP BY point, x, n, h, lo, hi
+"""
+
+SCORE_BANDS_SQL = f"""
+WITH vals AS ({_P0_VALUES_SQL})
+SELECT 'high' AS band, count(*) FILTER (WHERE v > {HIGH_BAND}) AS n FROM vals
+UNION ALL SELECT 'low', count(*) FILTER (WHERE v < {LOW_BAND}) FROM vals
+UNION ALL SELECT 'middle', count(*) FILTER (WHERE v >= {LOW_BAND} AND v <= {HIGH_BAND}) FROM vals
+"""
+
+
+def _values_of(sql: str) -> str:
+    return f"SELECT p0 AS v FROM ({sql}) WHERE p0 IS NOT NULL"
+
+
+def _top_histogram_sql() -> str:
+    from presswork.operators.reports import TOP_CONFIDENT_SQL
+
+    return _histogram_sql(_values_of(TOP_CONFIDENT_SQL))
+
+
+def _mistake_histogram_sql() -> str:
+    from presswork.operators.reports import MISTAKES_SQL
+
+    return _histogram_sql(_values_of(MISTAKES_SQL))
+
+
+TOP_HISTOGRAM_SQL = _top_histogram_sql()
+
+MISTAKE_HISTOGRAM_SQL = _mistake_histogram_sql()

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from presswork.functions.probability import with_probability_columns
+from presswork.functions.probability import SCORED_ROWS_SQL, with_probability_columns
 from presswork.operators.ordering import sequence_numbers
 
 VERDICT_CUT = 0.5
@@ -155,3 +155,79 @@ def series_label_agreement(scores: DataFrame, key: str = "series", cut: float =
     verdict = verdict_of(F.col("mean_p0"), cut)
     agrees = F.when(label.isin(0.0, 1.0), verdict.cast("double") == label)
     return agg.select(key, verdict.alias("verdict"), "mean_p0", label.alias("label"), agrees.alias("agrees"))
+
+
+# Reference SQL (DuckDB) for the publisher-level reports.
+GROUP_VERDICT_SQL = f"""
+WITH {SCORED_ROWS_SQL}
+SELECT series, count(p0) AS n, avg(p0) AS mean_p0,
+       CAST(CASE WHEN avg(p0) > 0.5 THEN 0 ELSE 1 END AS INTEGER) AS verdict
+FROM scored GROUP BY series HAVING count(p0) > 0
+"""
+
+GROUP_MEAN_SCORE_SQL = f"""
+WITH {SCORED_ROWS_SQL}
+SELECT series, count(probability) AS n, avg(p0) AS mean_p0, avg(p1) AS mean_p1
+FROM scored GROUP BY series HAVING count(probability) > 0
+"""
+
+RANK_IN_GROUP_SQL = f"""
+WITH {SCORED_ROWS_SQL}
+SELECT series,
+       row_number() OVER (PARTITION BY series
+                          ORDER BY p0 DESC NULLS LAST, issue, pos, scored_at, p1 ASC NULLS FIRST) AS rank,
+       issue, pos, scored_at, p0
+FROM scored
+"""
+
+_RANKED_BY_VERDICT_SQL = f"""{SCORED_ROWS_SQL},
+verdicts AS (
+  SELECT series, CASE WHEN avg(p0) > 0.5 THEN 0 ELSE 1 END AS verdict
+  FROM scored GROUP BY series HAVING count(p0) > 0
+),
+ranked AS (
+  SELECT s.*, v.verdict, CASE WHEN v.verdict = 0 THEN s.p0 ELSE s.p1 END AS score
+  FROM scored s JOIN verdicts v USING (series)
+),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY series ORDER BY score DESC, issue, pos, scored_at) AS rk
+  FROM ranked WHERE score IS NOT NULL
+)"""
+
+GROUP_REPRESENTATIVE_SQL = f"""
+WITH {_RANKED_BY_VERDICT_SQL},
+means AS (
+  SELECT series, avg(score) FILTER (WHERE probability IS NOT NULL) AS mean_score FROM ranked GROUP BY series
+)
+SELECT v.series, CAST(v.verdict AS INTEGER) AS verdict, m.mean_score,
+       o.issue, o.pos, o.date, o.cleaned_paragraph, o.score
+FROM verdicts v JOIN means m USING (series)
+LEFT JOIN ordered o ON o.series = v.series AND o.rk = 1
+"""
+
+TOP_K_PER_GROUP_SQL = f"""
+WITH {_RANKED_BY_VERDICT_SQL}
+SELECT series, CAST(rk AS INTEGER) AS rank, CAST(verdict AS INTEGER) AS verdict,
+       issue, pos, cleaned_paragraph, score
+FROM ordered WHERE rk <= 5
+"""
+
+PER_SERIES_ACCURACY_SQL = f"""
+WITH {SCORED_ROWS_SQL}
+SELECT series, count(*) AS n, count(*) FILTER (WHERE prediction = issue_label) AS n_correct,
+       count(*) FILTER (WHERE prediction = issue_label) / count(*) AS accuracy
+FROM scored WHERE issue_label IS NOT NULL AND probability IS NOT NULL
+GROUP BY series
+"""
+
+SERIES_LABEL_AGREEMENT_SQL = f"""
+WITH {SCORED_ROWS_SQL},
+per AS (
+  SELECT series, avg(p0) AS mean_p0, CASE WHEN avg(p0) > 0.5 THEN 0 ELSE 1 END AS verdict,
+         CASE WHEN min(issue_label) = max(issue_label) THEN min(issue_label) END AS label
+  FROM scored GROUP BY series HAVING count(p0) > 0
+)
+SELECT series, CAST(verdict AS INTEGER) AS verdict, mean_p0, label,
+       CASE WHEN label IN (0.0, 1.0) THEN verdict = label END AS agrees
+FROM per
+"""

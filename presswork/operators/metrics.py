@@ -15,7 +15,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presswork.functions.probability import with_probability_columns
+from presswork.functions.probability import SCORED_ROWS_SQL, with_probability_columns
 from presswork.operators.ordering import running_sums
 
 CURVE_CLASSES = (0, 1)
@@ -266,3 +266,132 @@ def binned_auc(scores: DataFrame, num_bins: int = 1000) -> DataFrame:
     pr = ev.setMetricName("areaUnderPR").evaluate(p) if positives else None
     spark = scores.sparkSession
     return spark.createDataFrame([(roc, pr)], "auc_roc double, auc_pr double")
+
+
+# Reference SQL (DuckDB) for the evaluation queries.  The areas are written
+# independently of the running-sum form above: AUC-ROC as the share of
+# (positive, negative) pairs ordered correctly, AUC-PR as trapezoids
+# between consecutive points found with ``lag``.
+_LABELLED_SQL = f"""{SCORED_ROWS_SQL},
+labelled AS (SELECT * FROM scored WHERE issue_label IS NOT NULL AND probability IS NOT NULL)"""
+
+CLASS_SCORES_SQL = f"""
+WITH {SCORED_ROWS_SQL}
+SELECT issue, pos, scored_at, issue_label, prediction,
+       CAST(generate_subscripts(probability, 1) - 1 AS INTEGER) AS class, unnest(probability) AS score
+FROM scored WHERE probability IS NOT NULL
+"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH {_LABELLED_SQL},
+classes AS (
+  SELECT issue_label AS k FROM labelled UNION SELECT prediction FROM labelled WHERE prediction IS NOT NULL
+)
+SELECT a.k AS label, b.k AS predicted,
+       (SELECT count(*) FROM labelled l WHERE l.issue_label = a.k AND l.prediction = b.k) AS n
+FROM classes a, classes b
+"""
+
+_CURVE_COUNTS_SQL = f"""{_LABELLED_SQL},
+points AS (
+  SELECT c AS class, probability[c + 1] AS score, issue_label = c AS positive
+  FROM labelled, (VALUES (0), (1)) t(c)
+),
+grouped AS (
+  SELECT class, score, count(*) FILTER (WHERE positive) AS pos, count(*) FILTER (WHERE NOT positive) AS neg
+  FROM points WHERE score IS NOT NULL GROUP BY class, score
+),
+totals AS (SELECT class, sum(pos) AS P, sum(neg) AS N FROM grouped GROUP BY class),
+cum AS (
+  SELECT g.class, g.score,
+         sum(pos) OVER (PARTITION BY g.class ORDER BY score DESC) AS cp,
+         sum(neg) OVER (PARTITION BY g.class ORDER BY score DESC) AS cn,
+         t.P, t.N
+  FROM grouped g JOIN totals t USING (class)
+)"""
+
+ROC_CURVE_SQL = f"""
+WITH {_CURVE_COUNTS_SQL}
+SELECT CAST(class AS INTEGER) AS class, score AS threshold,
+       CASE WHEN N > 0 THEN cn / N END AS fpr, CASE WHEN P > 0 THEN cp / P END AS tpr
+FROM cum
+UNION ALL
+SELECT CAST(class AS INTEGER), 'Infinity'::DOUBLE,
+       CASE WHEN N > 0 THEN 0.0 END, CASE WHEN P > 0 THEN 0.0 END
+FROM totals
+"""
+
+PR_CURVE_SQL = f"""
+WITH {_CURVE_COUNTS_SQL}
+SELECT CAST(class AS INTEGER) AS class, score AS threshold,
+       CASE WHEN P > 0 THEN cp / P END AS recall, cp / (cp + cn) AS precision
+FROM cum
+UNION ALL
+SELECT CAST(class AS INTEGER), 'Infinity'::DOUBLE, CASE WHEN P > 0 THEN 0.0 END, 1.0
+FROM totals
+"""
+
+_BINARY_SQL = f"""{_LABELLED_SQL},
+binary_rows AS (SELECT p1 AS score, issue_label > 0.5 AS positive FROM labelled WHERE p1 IS NOT NULL),
+by_score AS (
+  SELECT score, count(*) FILTER (WHERE positive) AS pos, count(*) FILTER (WHERE NOT positive) AS neg
+  FROM binary_rows GROUP BY score
+),
+roc_area AS (
+  SELECT CASE WHEN (SELECT sum(pos) FROM by_score) > 0 AND (SELECT sum(neg) FROM by_score) > 0 THEN
+    (SELECT sum(a.pos * b.neg * CASE WHEN a.score > b.score THEN 1.0 WHEN a.score = b.score THEN 0.5 ELSE 0.0 END)
+     FROM by_score a, by_score b WHERE a.pos > 0 AND b.neg > 0)
+    / ((SELECT sum(pos) FROM by_score) * (SELECT sum(neg) FROM by_score)) END AS auc_roc
+),
+pr_points AS (
+  SELECT score,
+         sum(pos) OVER (ORDER BY score DESC) / (SELECT sum(pos) FROM by_score) AS r,
+         sum(pos) OVER (ORDER BY score DESC) / sum(pos + neg) OVER (ORDER BY score DESC) AS p
+  FROM by_score
+),
+pr_lagged AS (
+  SELECT r, p, coalesce(lag(r) OVER (ORDER BY score DESC), 0.0) AS r0,
+         coalesce(lag(p) OVER (ORDER BY score DESC), p) AS p0
+  FROM pr_points
+),
+pr_area AS (
+  SELECT CASE WHEN (SELECT sum(pos) FROM by_score) > 0 THEN sum((r - r0) * (p + p0) / 2) END AS auc_pr
+  FROM pr_lagged
+)"""
+
+AUC_ROC_SQL = f"WITH {_BINARY_SQL} SELECT auc_roc FROM roc_area"
+
+AUC_PR_SQL = f"WITH {_BINARY_SQL} SELECT auc_pr FROM pr_area"
+
+_CLASS_METRICS_SQL = f"""
+by_label AS (
+  SELECT issue_label AS c, count(*) AS support, count(*) FILTER (WHERE prediction = issue_label) AS tp
+  FROM labelled GROUP BY issue_label
+),
+by_prediction AS (SELECT prediction AS c, count(*) AS npred FROM labelled GROUP BY prediction),
+per_class AS (
+  SELECT l.c, support, tp,
+         CASE WHEN coalesce(npred, 0) = 0 THEN 0.0 ELSE tp / npred END AS prec,
+         tp / support AS rec
+  FROM by_label l LEFT JOIN by_prediction p USING (c)
+),
+with_f1 AS (
+  SELECT *, CASE WHEN prec + rec > 0 THEN 2 * prec * rec / (prec + rec) ELSE 0.0 END AS f1 FROM per_class
+),
+class_metrics AS (
+  SELECT sum(tp) / sum(support) AS accuracy,
+         sum(support * prec) / sum(support) AS weighted_precision,
+         sum(support * rec) / sum(support) AS weighted_recall,
+         sum(support * f1) / sum(support) AS weighted_f1
+  FROM with_f1
+)"""
+
+MULTICLASS_METRICS_SQL = f"WITH {_LABELLED_SQL}, {_CLASS_METRICS_SQL} SELECT * FROM class_metrics"
+
+METRIC_REPORT_SQL = f"""
+WITH {_BINARY_SQL}, {_CLASS_METRICS_SQL}
+SELECT roc_area.auc_roc, pr_area.auc_pr, class_metrics.accuracy,
+       class_metrics.weighted_precision AS precision, class_metrics.weighted_recall AS recall,
+       class_metrics.weighted_f1 AS f1_score
+FROM roc_area, pr_area, class_metrics
+"""

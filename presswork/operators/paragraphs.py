@@ -68,3 +68,10 @@ def clean_paragraphs(df: DataFrame, stop_words: list[str], keep: list[str] | Non
     return exploded.where(tx.has_several_chunks("cleaned")).select(
         *keep, "pos", tx.comma_format("cleaned").alias("cleaned_paragraph")
     )
+
+
+# Reference SQL (DuckDB) for splitting issue text into numbered paragraphs.
+SPLIT_PARAGRAPHS_SQL = """
+SELECT series, issue, date, CAST(generate_subscripts(parts, 1) - 1 AS INTEGER) AS pos, unnest(parts) AS paragraph
+FROM (SELECT series, issue, date, string_split(text, chr(10) || chr(10)) AS parts FROM issues WHERE text IS NOT NULL)
+"""

@@ -111,3 +111,17 @@ def upsert_batches(spark: SparkSession, root: str, batches: list[DataFrame]) ->
 
 def table_root(base: str, name: str) -> str:
     return os.path.join(base, name)
+
+
+# Reference SQL (DuckDB): the winning row per paragraph key.
+UPSERT_SCORES_SQL = """
+SELECT series, issue, pos, date, issue_label, cleaned_paragraph, probability, model_version, scored_at
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY issue, pos
+    ORDER BY scored_at DESC, probability[2] DESC NULLS LAST, model_version DESC NULLS LAST,
+             series DESC NULLS LAST, date DESC NULLS LAST, issue_label DESC NULLS LAST,
+             cleaned_paragraph DESC NULLS LAST, probability DESC NULLS LAST) AS rn
+  FROM paragraph_scores)
+WHERE rn = 1
+"""

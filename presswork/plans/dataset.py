@@ -149,3 +149,18 @@ def build_paragraph_dataset(
     featurised.write.mode("overwrite").partitionBy("split", "issue_label").parquet(build.paragraphs_path)
     class_balance(build.dataset()).write.mode("overwrite").parquet(build.class_balance_path)
     return build
+
+
+def _grouped_split_sql() -> str:
+    from presswork.operators.catalogue import LABELLED_CORPUS_SQL
+
+    return f"""
+SELECT DISTINCT series,
+       CASE WHEN CAST(CAST(('0x' || substr(md5('0:' || series), 1, 8)) AS UBIGINT) AS DOUBLE) / 4294967296.0 < 0.8
+            THEN 'train' ELSE 'test' END AS split
+FROM ({LABELLED_CORPUS_SQL})
+"""
+
+
+# Reference SQL (DuckDB) for the publisher train/test assignment.
+GROUPED_SPLIT_SQL = _grouped_split_sql()

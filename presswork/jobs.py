@@ -37,7 +37,11 @@ from presswork.streaming import votes as stream_votes
 YEAR = 1869
 
 
-def _stops(spark: SparkSession, data_dir: str) -> list[str]:
+def _stops(spark: SparkSession, data_dir: str) -> list[str] | DataFrame:
+    return par.stop_words_for_cleaning(tb.read_stop_words(spark, data_dir))
+
+
+def _stream_stops(spark: SparkSession, data_dir: str) -> list[str]:
     return par.stop_word_list(tb.read_stop_words(spark, data_dir))
 
 
@@ -409,7 +413,7 @@ def stream_upsert_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_clean.run(
-        spark, tb.table_path(data_dir, "issues"), _stops(spark, data_dir), work_dir(spark, "stream-clean")
+        spark, tb.table_path(data_dir, "issues"), _stream_stops(spark, data_dir), work_dir(spark, "stream-clean")
     )
 
 
@@ -425,7 +429,7 @@ def stream_score_issues(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         tb.table_path(data_dir, "issues"),
         build.labels(),
-        _stops(spark, data_dir),
+        _stream_stops(spark, data_dir),
         model_path,
         work_dir(spark, "stream-score"),
     )

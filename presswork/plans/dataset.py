@@ -29,7 +29,7 @@ from presswork.functions.labels import PARTY_RULES, LabelRules
 from presswork.operators import catalogue as cat
 from presswork.operators import corpus as corp
 from presswork.operators import features as feat
-from presswork.operators.paragraphs import clean_paragraphs, stop_word_list
+from presswork.operators.paragraphs import clean_paragraphs, stop_words_for_cleaning
 from presswork.session import spread
 
 DATASET_COLUMNS = ["series", "issue", "date", "pos", "metadata", "issue_label", "split", "cleaned_paragraph"]
@@ -63,7 +63,7 @@ def grouped_split(labelled: DataFrame, params: DatasetParams = DatasetParams(),
 
 
 def labelled_paragraphs(
-    issues: DataFrame, labels: DataFrame, stop_words: list[str], params: DatasetParams = DatasetParams()
+    issues: DataFrame, labels: DataFrame, stop_words: list[str] | DataFrame, params: DatasetParams = DatasetParams()
 ) -> DataFrame:
     """Cleaned paragraphs of the year's labelled issues with their side, before the label filter."""
     joined = cat.labelled_corpus(corp.corpus_by_year(issues, params.year), labels)
@@ -140,7 +140,7 @@ def build_paragraph_dataset(
     """Run the dataset build and return handles to its stored tables."""
     build = DatasetBuild(spark, out_dir.rstrip("/"), params)
     cat.tag_labels(catalogue, params.rules).write.mode("overwrite").parquet(build.labels_path)
-    stops = stop_word_list(stop_words)
+    stops = stop_words_for_cleaning(stop_words)
     labelled_paragraphs(issues, build.labels(), stops, params).write.mode("overwrite").parquet(build.cleaned_path)
     cleaned = build.cleaned()
     model = feat.fit_featuriser(cleaned, params.features)

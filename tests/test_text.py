@@ -187,3 +187,23 @@ def test_stored_features_match_long_rows(spark, tiny_dir):
         assert r.value == pytest.approx(counts[r.bucket] * tc.idf(n, df_count[r.bucket]), rel=1e-9)
     assert build.dataset().where(~((F.col("split") == "test") | F.col("issue_label").isin(0.0, 1.0))).count() == 0
     assert set(build.dataset().columns) >= set(ds.DATASET_COLUMNS)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_joined_stop_word_path_matches_rules(spark, small_dir, odd_dir, which):
+    # The stop list given as a DataFrame takes the anti-join path used for lists too large to inline.
+    data_dir = small_dir if which == "small" else odd_dir
+    stop_table = tb.read_stop_words(spark, data_dir)
+    assert isinstance(par.stop_words_for_cleaning(stop_table, max_words=10), type(stop_table))
+    stops = set(par.stop_word_list(stop_table))
+    expected = Counter()
+    for r in tb.read_issues(spark, data_dir).collect():
+        for i, p in enumerate(tc.paragraphs(r.text)):
+            c = tc.clean(p, stops)
+            if tc.keep(c):
+                expected[(r.series, r.issue, r.date, i, tc.comma_format(c))] += 1
+    joined = par.clean_paragraphs(tb.read_issues(spark, data_dir), par.stop_words_for_cleaning(stop_table, max_words=10))
+    assert Counter(tuple(r) for r in joined.collect()) == expected
+    shortened = jobs.remove_short_words(spark, data_dir)
+    inline = Counter(tuple(r) for r in par.remove_stop_words(shortened, sorted(stops)).collect())
+    assert Counter(tuple(r) for r in par.remove_stop_words(shortened, stop_table).collect()) == inline

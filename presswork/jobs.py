@@ -317,6 +317,10 @@ def top_k_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return grp.top_k_per_group(_scores(spark, data_dir), k=5)
 
 
+def monthly_leaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grp.monthly_leaning(_scores(spark, data_dir))
+
+
 def per_series_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return grp.per_series_accuracy(_scores(spark, data_dir))
 
@@ -368,6 +372,10 @@ def metric_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return met.metric_report(_scores(spark, data_dir))
 
 
+def split_metric_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return met.split_metric_report(_scores(spark, data_dir))
+
+
 # Distributions
 
 

@@ -127,6 +127,31 @@ def rank_in_group(scores: DataFrame, key: str = "series") -> DataFrame:
     return ranked.select(key, "rank", "issue", "pos", "scored_at", "p0")
 
 
+def monthly_leaning(scores: DataFrame, key: str = "series", cut: float = VERDICT_CUT) -> DataFrame:
+    """Per group and calendar month: scored paragraphs, mean class-0 probability and drift.
+
+    ``month`` is the first day of the month; ``verdict`` applies the
+    publisher verdict rule to that month alone; ``drift`` is the month's
+    mean minus the group's mean over all its months.  The per-row work is
+    one partial aggregate; the group mean comes from a window over the few
+    month rows of each group.
+    """
+    p = with_probability_columns(scores)
+    months = p.groupBy(key, F.trunc("date", "month").alias("month")).agg(
+        F.count("p0").alias("n"), F.sum("p0").alias("_sum")
+    ).where(F.col("n") > 0)
+    whole = Window.partitionBy(key)
+    mean = F.col("_sum") / F.col("n")
+    return months.select(
+        key,
+        "month",
+        "n",
+        mean.alias("mean_p0"),
+        verdict_of(mean, cut).alias("verdict"),
+        (mean - F.sum("_sum").over(whole) / F.sum("n").over(whole)).alias("drift"),
+    )
+
+
 def per_series_accuracy(scores: DataFrame, key: str = "series") -> DataFrame:
     p = with_probability_columns(scores).where(
         F.col("issue_label").isNotNull() & F.col("probability").isNotNull()
@@ -231,3 +256,16 @@ SELECT series, CAST(verdict AS INTEGER) AS verdict, mean_p0, label,
        CASE WHEN label IN (0.0, 1.0) THEN verdict = label END AS agrees
 FROM per
 """
+
+# Reference SQL (DuckDB) for the monthly leaning of each publisher.
+MONTHLY_LEANING_SQL = f"""
+WITH {SCORED_ROWS_SQL},
+months AS (
+  SELECT series, CAST(date_trunc('month', date) AS DATE) AS month, COUNT(p0) AS n, SUM(p0) AS s
+  FROM scored GROUP BY 1, 2 HAVING COUNT(p0) > 0
+)
+SELECT series, month, n, s / n AS mean_p0,
+       CASE WHEN s / n > 0.5 THEN 0 ELSE 1 END AS verdict,
+       s / n - SUM(s) OVER (PARTITION BY series) / SUM(n) OVER (PARTITION BY series) AS drift
+FROM months
+"""

@@ -11,10 +11,13 @@ confusion-count table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from presswork.functions.hashing import hash_side
 from presswork.functions.probability import SCORED_ROWS_SQL, with_probability_columns
 from presswork.operators.ordering import running_sums
 
@@ -41,10 +44,10 @@ def class_scores(scores: DataFrame) -> DataFrame:
     ).select("issue", "pos", "scored_at", "issue_label", "prediction", F.col("class").cast("int"), "score")
 
 
-def confusion_counts(scores: DataFrame) -> DataFrame:
-    return labelled_scores(scores).groupBy(F.col("issue_label").alias("label"), F.col("prediction").alias("predicted")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
+def confusion_counts(scores: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    return labelled_scores(scores).groupBy(
+        *group_cols, F.col("issue_label").alias("label"), F.col("prediction").alias("predicted")
+    ).agg(F.count(F.lit(1)).alias("n"))
 
 
 def confusion_matrix(scores: DataFrame) -> DataFrame:
@@ -131,7 +134,7 @@ def pr_curve(scores: DataFrame, classes=CURVE_CLASSES) -> DataFrame:
     return points.unionByName(origin)
 
 
-def _binary_terms(scores: DataFrame) -> DataFrame:
+def _binary_terms(scores: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Per distinct class-1 score (label above 0.5 positive): counts and area terms.
 
     ``roc`` is the score's negatives times the positives ranked above them,
@@ -140,15 +143,16 @@ def _binary_terms(scores: DataFrame) -> DataFrame:
     """
     p = labelled_scores(scores).where(F.col("p1").isNotNull())
     positive = F.col("issue_label") > F.lit(0.5)
-    counts = p.groupBy(F.col("p1").alias("score")).agg(
+    counts = p.groupBy(*group_cols, F.col("p1").alias("score")).agg(
         F.count_if(positive).alias("pos"), F.count_if(~positive).alias("neg")
     )
-    cum = running_sums(counts, [F.col("score").desc()], ["pos", "neg"])
+    cum = running_sums(counts, [F.col("score").desc()], ["pos", "neg"], group_cols=list(group_cols))
     prev_pos = F.col("cum_pos") - F.col("pos")
     prev_all = prev_pos + F.col("cum_neg") - F.col("neg")
     precision = F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
     prev_precision = F.when(prev_all > 0, prev_pos / prev_all).otherwise(precision)
     return cum.select(
+        *group_cols,
         F.col("pos").cast("double").alias("pos"),
         F.col("neg").cast("double").alias("neg"),
         (F.col("neg") * (F.col("cum_pos") - F.col("pos") / F.lit(2.0))).alias("roc"),
@@ -174,19 +178,22 @@ def auc_pr(scores: DataFrame) -> DataFrame:
     return t.agg(pr.alias("auc_pr"))
 
 
-def _class_terms(scores: DataFrame) -> DataFrame:
+def _class_terms(scores: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Per true label: support, correct rows and support-weighted precision, recall and F1."""
-    counts = confusion_counts(scores)
-    by_label = counts.groupBy("label").agg(
+    counts = confusion_counts(scores, group_cols)
+    by_label = counts.groupBy(*group_cols, "label").agg(
         F.sum("n").alias("support"),
         F.sum(F.when(F.col("predicted") == F.col("label"), F.col("n")).otherwise(F.lit(0))).alias("tp"),
     )
-    by_prediction = counts.groupBy(F.col("predicted").alias("label")).agg(F.sum("n").alias("predicted_n"))
-    per = by_label.join(by_prediction, "label", "left")
+    by_prediction = counts.groupBy(*group_cols, F.col("predicted").alias("label")).agg(
+        F.sum("n").alias("predicted_n")
+    )
+    per = by_label.join(by_prediction, [*group_cols, "label"], "left")
     precision = F.coalesce(F.try_divide(F.col("tp").cast("double"), F.col("predicted_n").cast("double")), F.lit(0.0))
     recall = F.col("tp").cast("double") / F.col("support").cast("double")
     f1 = F.when(precision + recall > 0, F.lit(2.0) * precision * recall / (precision + recall)).otherwise(F.lit(0.0))
     return per.select(
+        *group_cols,
         F.col("support").cast("double").alias("support"),
         F.col("tp").cast("double").alias("tp"),
         (F.col("support") * precision).alias("w_precision"),
@@ -219,26 +226,27 @@ def multiclass_metrics(scores: DataFrame) -> DataFrame:
     )
 
 
-def metric_report(scores: DataFrame) -> DataFrame:
-    """The six summary metrics in one row, from one global aggregate.
+def metric_report(scores: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """The six summary metrics in one row (per group), from one aggregate.
 
     Area terms (one row per distinct score) and class terms (one row per
     label) are stacked into a single narrow table with NULLs in the other
     family's columns, so both sets of figures come out of one aggregation.
+    With ``group_cols`` every figure is computed within each group.
     """
-    area = _binary_terms(scores)
-    cls = _class_terms(scores)
+    area = _binary_terms(scores, group_cols)
+    cls = _class_terms(scores, group_cols)
     area_cols = ["pos", "neg", "roc", "pr"]
     class_cols = ["support", "tp", "w_precision", "w_recall", "w_f1"]
     null = F.lit(None).cast("double")
-    stacked = area.select(*area_cols, *[null.alias(c) for c in class_cols]).unionByName(
-        cls.select(*[null.alias(c) for c in area_cols], *class_cols)
+    stacked = area.select(*group_cols, *area_cols, *[null.alias(c) for c in class_cols]).unionByName(
+        cls.select(*group_cols, *[null.alias(c) for c in area_cols], *class_cols)
     )
     roc, pr = _area_columns(F.sum("pos"), F.sum("neg"), F.sum("roc"), F.sum("pr"))
     acc, prec, rec, f1 = _class_metric_columns(
         F.sum("support"), F.sum("tp"), F.sum("w_precision"), F.sum("w_recall"), F.sum("w_f1")
     )
-    return stacked.agg(
+    return stacked.groupBy(*group_cols).agg(
         roc.alias("auc_roc"),
         pr.alias("auc_pr"),
         acc.alias("accuracy"),
@@ -248,6 +256,22 @@ def metric_report(scores: DataFrame) -> DataFrame:
     )
 
 
+def split_metric_report(
+    scores: DataFrame, key: str = "series", seed: int = 0, train_fraction: float = 0.8
+) -> DataFrame:
+    """The six summary metrics for the train side and the test side separately.
+
+    Each scored row goes to the side its publisher is assigned to by the
+    dataset build's publisher hash, so the held-out figures sit next to the
+    figures on the data the model was fitted on.  One row per side that
+    holds labelled scored rows.
+    """
+    sided = scores.withColumn("split", hash_side(F.col(key), seed, train_fraction))
+    return metric_report(sided, ["split"]).select(
+        "split", "auc_roc", "auc_pr", "accuracy", "precision", "recall", "f1_score"
+    )
+
+
 def binned_auc(scores: DataFrame, num_bins: int = 1000) -> DataFrame:
     """Areas under ROC and PR with scores grouped into at most ``num_bins`` bins.
 
@@ -395,3 +419,20 @@ SELECT roc_area.auc_roc, pr_area.auc_pr, class_metrics.accuracy,
        class_metrics.weighted_f1 AS f1_score
 FROM roc_area, pr_area, class_metrics
 """
+
+
+def _split_metric_report_sql() -> str:
+    side = (
+        "CASE WHEN CAST(CAST(('0x' || substr(md5('0:' || series), 1, 8)) AS UBIGINT) AS DOUBLE) "
+        "/ 4294967296.0 < 0.8 THEN 'train' ELSE 'test' END"
+    )
+    parts = []
+    for name in ("train", "test"):
+        rows = f"(SELECT * FROM paragraph_scores WHERE {side} = '{name}') AS paragraph_scores"
+        body = METRIC_REPORT_SQL.replace("FROM paragraph_scores", f"FROM {rows}")
+        parts.append(f"SELECT '{name}' AS split, * FROM ({body}) WHERE accuracy IS NOT NULL")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB) for the metric report on each side of the publisher split.
+SPLIT_METRIC_REPORT_SQL = _split_metric_report_sql()

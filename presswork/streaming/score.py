@@ -4,7 +4,9 @@ Arriving rows dated in the year are joined to the static label table,
 split and cleaned, then featurised and scored by the stored pipeline
 (saved IDF weights and classifier, never refitted).  Scores are appended
 to a Parquet sink whose commit log, with the checkpointed offsets, makes
-restarts exact.
+restarts exact.  With a stop list too large to inline (a DataFrame), each
+micro-batch is scored as a static DataFrame and written over its own
+``batch_id=N`` folder, so a replayed batch replaces its earlier output.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ OUTPUT = ["series", "issue", "pos", "loaded_at", "p0", "p1", "prediction"]
 
 
 def scored_stream(
-    issues: DataFrame, labels: DataFrame, stop_words: list[str], model: PipelineModel, year: int = 1869
+    issues: DataFrame, labels: DataFrame, stop_words: list[str] | DataFrame, model: PipelineModel, year: int = 1869
 ) -> DataFrame:
     dated = corp.year_range(issues, year)
     joined = dated.join(broadcast_if_small(labels.select("series")), "series", "inner")
@@ -35,15 +37,23 @@ def start(
     spark: SparkSession,
     source: str,
     labels: DataFrame,
-    stop_words: list[str],
+    stop_words: list[str] | DataFrame,
     model_path: str,
     out_dir: str,
     max_files: int | None = None,
 ):
     model = mdl.load_model(model_path)
     stream = read_stream(spark, source, schemas.ISSUES, max_files)
-    scored = scored_stream(stream, labels, stop_words, model)
-    writer = scored.writeStream.format("parquet").option("path", f"{out_dir}/scores")
+    out = f"{out_dir}/scores"
+    if isinstance(stop_words, DataFrame):
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            scored = scored_stream(batch, labels, stop_words, model)
+            scored.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+        writer = stream.writeStream.foreachBatch(write)
+    else:
+        writer = scored_stream(stream, labels, stop_words, model).writeStream.format("parquet").option("path", out)
     run_available(writer, f"{out_dir}/checkpoint")
 
 
@@ -51,10 +61,10 @@ def run(
     spark: SparkSession,
     source: str,
     labels: DataFrame,
-    stop_words: list[str],
+    stop_words: list[str] | DataFrame,
     model_path: str,
     out_dir: str,
     max_files: int | None = None,
 ) -> DataFrame:
     start(spark, source, labels, stop_words, model_path, out_dir, max_files)
-    return spark.read.parquet(f"{out_dir}/scores")
+    return spark.read.parquet(f"{out_dir}/scores").select(*OUTPUT)

@@ -45,6 +45,24 @@ def test_clean_stream_resumes_without_loss_or_repeats(spark, small_dir, tmp_path
     assert _rows(result) == _rows(expected)
 
 
+def test_clean_stream_with_joined_stop_list_resumes_exactly(spark, small_dir, tmp_path):
+    # A stop list passed as a DataFrame is applied per micro-batch by joins.
+    issues = tb.read_issues(spark, small_dir)
+    stop_table = tb.read_stop_words(spark, small_dir)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    first, second = issues.where(F.col("loaded_at") < "2025-06-01"), issues.where(~(F.col("loaded_at") < "2025-06-01"))
+    _land(first, landing, 2)
+    stream_clean.run(spark, landing, stop_table, out, max_files=1)
+    _land(second, landing, 2)
+    result = stream_clean.run(spark, landing, stop_table, out, max_files=1)
+    result = stream_clean.run(spark, landing, stop_table, out, max_files=1)
+    stops = stop_word_list(stop_table)
+    expected = clean_paragraphs(issues, stops, keep=["series", "issue", "date", "loaded_at"]).select(
+        "series", "issue", "date", "loaded_at", "pos", "cleaned_paragraph"
+    )
+    assert _rows(result) == _rows(expected)
+
+
 def test_vote_stream_equals_batch_votes(spark, small_dir, tmp_path):
     scores = tb.read_paragraph_scores(spark, small_dir)
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")

@@ -391,6 +391,13 @@ def group_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return dist.grouped_histogram(_p0(spark, data_dir), "p0", ["series"])
 
 
+def series_month_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    p0 = _scores(spark, data_dir).select(
+        "series", F.trunc("date", "month").alias("month"), class_probability("probability", 0).alias("p0")
+    )
+    return dist.grouped_histogram(p0, "p0", ["series", "month"])
+
+
 def top_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return dist.histogram(top_confident(spark, data_dir), "p0")
 

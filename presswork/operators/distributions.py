@@ -16,6 +16,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from presswork.session import broadcast_if_small
+
 BINS = 20
 DENSITY_POINTS = 200
 HIGH_BAND = 0.7
@@ -47,8 +49,9 @@ def grouped_histogram(values: DataFrame, value_col: str, group_cols: list[str],
     """``groups, bin, lower, upper, count`` with every bin of every group present.
 
     Per-group ranges come from one aggregate (one row per group); the range
-    table is broadcast back to the values, and empty bins come from
-    exploding ``sequence(0, bins - 1)`` on that same small table.
+    table is broadcast back to the values when its row count passes the
+    size check (otherwise joined by a shuffle), and empty bins come from
+    exploding ``sequence(0, bins - 1)`` on that same table.
     """
     v = values.where(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).alias("_v"))
     raw = v.groupBy(*group_cols).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
@@ -56,7 +59,7 @@ def grouped_histogram(values: DataFrame, value_col: str, group_cols: list[str],
     ranges = raw.select(*group_cols, lo.alias("lo"), hi.alias("hi")).withColumn(
         "width", (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     )
-    keyed = v.join(F.broadcast(ranges), group_cols) if group_cols else None
+    keyed = v.join(broadcast_if_small(ranges), group_cols) if group_cols else None
     if keyed is None:
         raise ValueError("grouped_histogram needs at least one group column")
     counts = keyed.select(
@@ -96,6 +99,7 @@ def histogram(values: DataFrame, value_col: str, bins: int = BINS) -> DataFrame:
     )
     grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     i = F.col("bin")
+    # ``counts`` has at most ``bins`` rows.
     return grid.join(F.broadcast(counts), "bin", "left").select(
         i.alias("bin"),
         _edge(lo, width, hi, i, bins).alias("lower"),
@@ -172,10 +176,11 @@ def approx_quantiles(
 # Reference SQL (DuckDB) for the distribution queries.  Bins are counted by
 # comparing each value with the computed edges, exactly as the edge rule
 # states, rather than by division.
-def _histogram_sql(values_sql: str, group: str | None = None, bins: int = BINS) -> str:
-    g = f"{group}, " if group else ""
-    by = f"GROUP BY {group}" if group else "HAVING count(*) > 0"
-    on = f"v.{group} = e.{group} AND " if group else ""
+def _histogram_sql(values_sql: str, group: str | tuple[str, ...] | None = None, bins: int = BINS) -> str:
+    groups = (group,) if isinstance(group, str) else tuple(group or ())
+    g = "".join(f"{c}, " for c in groups)
+    by = f"GROUP BY {', '.join(groups)}" if groups else "HAVING count(*) > 0"
+    on = "".join(f"v.{c} = e.{c} AND " for c in groups)
     return f"""
 WITH vals AS ({values_sql}),
 ranges AS (
@@ -201,6 +206,12 @@ SCORE_HISTOGRAM_SQL = _histogram_sql(_P0_VALUES_SQL)
 
 GROUP_HISTOGRAMS_SQL = _histogram_sql(_P0_VALUES_SQL, group="series")
 
+SERIES_MONTH_HISTOGRAMS_SQL = _histogram_sql(
+    "SELECT series, CAST(date_trunc('month', date) AS DATE) AS month, probability[1] AS v "
+    "FROM paragraph_scores WHERE probability[1] IS NOT NULL",
+    group=("series", "month"),
+)
+
 SCORE_DENSITY_SQL = f"""
 WITH vals AS ({_P0_VALUES_SQL}),
 stats AS (SELECT count(*) AS n, min(v) AS lo, max(v) AS hi, stddev_samp(v) AS sd FROM vals),

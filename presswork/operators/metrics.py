@@ -91,6 +91,7 @@ def _curve_counts(scores: DataFrame, classes=CURVE_CLASSES) -> DataFrame:
     counts = _one_vs_rest_counts(scores, classes)
     cum = running_sums(counts, [F.col("score").desc()], ["pos", "neg"], group_cols=["class"])
     totals = counts.groupBy("class").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    # One row per curve class.
     return cum.join(F.broadcast(totals), "class")
 
 

@@ -2,11 +2,12 @@
 
 Arriving rows dated in the year are joined to the static label table,
 split and cleaned, then featurised and scored by the stored pipeline
-(saved IDF weights and classifier, never refitted).  Scores are appended
-to a Parquet sink whose commit log, with the checkpointed offsets, makes
-restarts exact.  With a stop list too large to inline (a DataFrame), each
-micro-batch is scored as a static DataFrame and written over its own
-``batch_id=N`` folder, so a replayed batch replaces its earlier output.
+(saved IDF weights and classifier, never refitted).  Each micro-batch is
+scored as a static DataFrame inside ``foreachBatch`` and written over its
+own ``batch_id=N`` folder; a batch replayed after a failure has the same id
+and input files, so it replaces its earlier output and restarts are exact.
+A batch with fewer splits than cores is spread first, and a stop list too
+large to inline is applied by joins.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from presswork.operators import corpus as corp
 from presswork.operators import model as mdl
 from presswork.operators.paragraphs import clean_paragraphs
-from presswork.session import broadcast_if_small
+from presswork.session import broadcast_if_small, spread
 from presswork.sources import schemas
 from presswork.streaming import read_stream, run_available
 
@@ -45,16 +46,12 @@ def start(
     model = mdl.load_model(model_path)
     stream = read_stream(spark, source, schemas.ISSUES, max_files)
     out = f"{out_dir}/scores"
-    if isinstance(stop_words, DataFrame):
 
-        def write(batch: DataFrame, batch_id: int) -> None:
-            scored = scored_stream(batch, labels, stop_words, model)
-            scored.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        scored = scored_stream(spread(batch), labels, stop_words, model)
+        scored.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-        writer = stream.writeStream.foreachBatch(write)
-    else:
-        writer = scored_stream(stream, labels, stop_words, model).writeStream.format("parquet").option("path", out)
-    run_available(writer, f"{out_dir}/checkpoint")
+    run_available(stream.writeStream.foreachBatch(write), f"{out_dir}/checkpoint")
 
 
 def run(

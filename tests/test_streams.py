@@ -1,5 +1,7 @@
 """Streams: final results equal the batch jobs, whatever the arrival order, across restarts."""
 
+import json
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -63,6 +65,22 @@ def test_clean_stream_with_joined_stop_list_resumes_exactly(spark, small_dir, tm
     assert _rows(result) == _rows(expected)
 
 
+def test_clean_stream_replayed_batch_replaces_its_output(spark, small_dir, tmp_path):
+    issues = tb.read_issues(spark, small_dir)
+    stops = stop_word_list(tb.read_stop_words(spark, small_dir))
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    _land(issues, landing, 2)
+    before = _rows(stream_clean.run(spark, landing, stops, out, max_files=1))
+    # The source log names the file that batch 0 read.
+    with open(os.path.join(out, "checkpoint", "sources", "0", "0")) as log:
+        entries = [json.loads(line) for line in log if line.startswith("{")]
+    first_file = spark.read.schema(issues.schema).parquet(*[e["path"] for e in entries if e["batchId"] == 0])
+    # Batch 0 runs again on its input, as after a failure before its commit was recorded.
+    stream_clean._write_batch(stops, f"{out}/paragraphs")(first_file, 0)
+    after = _rows(spark.read.parquet(f"{out}/paragraphs").select(*stream_clean.OUTPUT))
+    assert after == before
+
+
 def test_vote_stream_equals_batch_votes(spark, small_dir, tmp_path):
     scores = tb.read_paragraph_scores(spark, small_dir)
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")

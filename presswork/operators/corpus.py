@@ -47,19 +47,55 @@ def dedupe_issues(issues: DataFrame) -> DataFrame:
     )
 
 
-def validate_issues(issues: DataFrame) -> tuple[DataFrame, DataFrame]:
+# Rejected copies of one row are written out in chunks of at most this many
+# rows; chunks of larger groups are spread over tasks before they expand.
+REASON_CHUNK_ROWS = 100_000
+
+_ROW_KEY = ["series", "issue", "date", "loaded_at"]
+
+
+def _expand_counts(counted: DataFrame, chunk_rows: int) -> DataFrame:
+    """Each ``(row key, reason, n)`` row repeated ``n`` times.
+
+    Rows with ``n`` up to ``chunk_rows`` expand where they are.  Larger
+    counts (one row copied very many times) are first cut into chunks of
+    at most ``chunk_rows`` and the chunks hashed over the shuffle
+    partitions, so no task builds or emits one huge group alone.
+    """
+    n = F.col("n")
+    small = counted.where(n <= F.lit(chunk_rows))
+    pieces = F.sequence(F.lit(0), ((n - F.lit(1)) / F.lit(chunk_rows)).cast("long"))
+    chunks = (
+        counted.where(n > F.lit(chunk_rows))
+        .select(*_ROW_KEY, "reason", "n", F.explode(pieces).alias("_chunk"))
+        .select(
+            *_ROW_KEY,
+            "reason",
+            "_chunk",
+            F.least(F.lit(chunk_rows).cast("long"), n - F.col("_chunk") * F.lit(chunk_rows)).alias("n"),
+        )
+        .repartition(*_ROW_KEY, "_chunk")
+        .drop("_chunk")
+    )
+    both = small.unionByName(chunks)
+    return both.select(*_ROW_KEY, F.explode(F.array_repeat(F.col("reason"), F.col("n").cast("int"))).alias("reason"))
+
+
+def validate_issues(issues: DataFrame, chunk_rows: int = REASON_CHUNK_ROWS) -> tuple[DataFrame, DataFrame]:
     """Split corpus rows into (accepted, rejected) with a reason per rejected row.
 
     Reasons, first match wins: ``null_date``, ``null_text``, ``blank_text``,
     ``duplicate`` (n - 1 of n identical rows) and ``superseded`` (another
     row of the same issue was loaded later).  Identical rows are grouped by
     their key columns and a SHA-256 digest of the text, so the shuffle moves
-    digests rather than full texts.
+    digests rather than full texts; every group then yields at most two
+    ``(reason, count)`` rows, expanded back into one row per rejected copy
+    by :func:`_expand_counts`.
     """
     keyed = issues.withColumn("_digest", F.sha2(F.col("text"), 256))
     latest = issues.groupBy("issue").agg(F.max("loaded_at").alias("_latest"))
     groups = (
-        keyed.groupBy("series", "issue", "date", "loaded_at", "_digest")
+        keyed.groupBy(*_ROW_KEY, "_digest")
         .agg(
             F.count(F.lit(1)).alias("_n"),
             F.first(F.col("text").isNull()).alias("_null_text"),
@@ -73,23 +109,26 @@ def validate_issues(issues: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(F.col("_blank"), F.lit("blank_text"))
     )
     superseded = F.col("loaded_at") < F.col("_latest")
-    reasons = F.when(
-        first_reason.isNotNull(), F.array_repeat(first_reason, F.col("_n").cast("int"))
+    n = F.col("_n")
+    counts = F.when(
+        first_reason.isNotNull(),
+        F.array(F.struct(first_reason.alias("reason"), n.alias("n"))),
     ).otherwise(
-        F.concat(
-            F.array_repeat(F.lit("duplicate"), (F.col("_n") - 1).cast("int")),
-            F.when(superseded, F.array(F.lit("superseded"))).otherwise(F.array().cast("array<string>")),
+        F.array(
+            F.struct(F.lit("duplicate").alias("reason"), (n - F.lit(1)).alias("n")),
+            F.struct(F.lit("superseded").alias("reason"), F.when(superseded, F.lit(1)).otherwise(F.lit(0)).cast("long").alias("n")),
         )
     )
-    rejected = groups.select(
-        "series", "issue", "date", "loaded_at", F.explode(reasons).alias("reason")
-    )
-    accepted_keys = groups.where(first_reason.isNull() & ~superseded).select(
-        "series", "issue", "date", "loaded_at", "_digest"
+    counted = (
+        groups.select(*_ROW_KEY, F.explode(counts).alias("c"))
+        .select(*_ROW_KEY, "c.reason", "c.n")
+        .where(F.col("n") > F.lit(0))
     )
+    rejected = _expand_counts(counted, chunk_rows)
+    accepted_keys = groups.where(first_reason.isNull() & ~superseded).select(*_ROW_KEY, "_digest")
     accepted = (
-        keyed.join(accepted_keys, ["series", "issue", "date", "loaded_at", "_digest"], "left_semi")
-        .groupBy("series", "issue", "date", "loaded_at", "_digest")
+        keyed.join(accepted_keys, [*_ROW_KEY, "_digest"], "left_semi")
+        .groupBy(*_ROW_KEY, "_digest")
         .agg(F.first("text").alias("text"))
         .select("series", "issue", "date", "text", "loaded_at")
     )

@@ -35,6 +35,12 @@ def build_session(
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Streaming state (per-issue vote counts) grows with the corpus; RocksDB
+        # keeps it on local disk instead of the executor heap.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     for key, value in (extra_conf or {}).items():
         builder = builder.config(key, value)

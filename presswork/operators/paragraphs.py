@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presswork.functions import text as tx
-from presswork.session import work_dir
+from presswork.session import broadcast_if_small, work_dir
 
 # A stop list up to this size is inlined into the cleaning expression as a
 # hashed IN set; a larger one stays a DataFrame and is applied by a join.
@@ -58,9 +58,9 @@ def drop_stop_words_joined(df: DataFrame, text_col: str, stop_words: DataFrame,
     case-sensitively) are removed by a left anti-join, and the survivors are
     gathered back per row in their original order, lower-cased and joined
     with single spaces.  Rows are numbered once and stored under the shared
-    work folder, so the numbering survives a retried task.  Both shuffles
-    are keyed by the row number or by the chunk; adaptive execution splits
-    a chunk that is a hot key.
+    work folder, so the numbering survives a retried task.  The regrouping
+    shuffle is keyed by the row number; an anti-join that cannot broadcast
+    is keyed by the chunk, where adaptive execution splits a hot word.
     """
     spark = df.sparkSession
     path = work_dir(spark, "stop-word-stage")
@@ -73,7 +73,12 @@ def drop_stop_words_joined(df: DataFrame, text_col: str, stop_words: DataFrame,
         .where(F.col("_chunk") != F.lit(""))
     )
     words = _distinct_words(stop_words).select(F.col("word").alias("_chunk"))
-    kept = chunks.join(words, "_chunk", "left_anti")
+    # Only stop words that occur in the text can remove a chunk.  Those are
+    # found on the distinct chunks (hot words collapse in each map task);
+    # when few enough, the anti-join broadcasts them and the chunk rows are
+    # not shuffled by chunk at all.
+    present = chunks.select("_chunk").distinct().join(words, "_chunk", "left_semi")
+    kept = chunks.join(broadcast_if_small(present, MAX_STOP_WORDS), "_chunk", "left_anti")
     rebuilt = kept.groupBy("_row").agg(
         F.lower(
             F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("_i", "_chunk"))), lambda c: c["_chunk"]), " ")

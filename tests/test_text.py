@@ -207,3 +207,14 @@ def test_joined_stop_word_path_matches_rules(spark, small_dir, odd_dir, which):
     shortened = jobs.remove_short_words(spark, data_dir)
     inline = Counter(tuple(r) for r in par.remove_stop_words(shortened, sorted(stops)).collect())
     assert Counter(tuple(r) for r in par.remove_stop_words(shortened, stop_table).collect()) == inline
+
+
+def test_joined_stop_word_path_without_broadcast(spark, odd_dir, monkeypatch):
+    # With a bound of one word the occurring stop words are not marked for broadcast.
+    monkeypatch.setattr(par, "MAX_STOP_WORDS", 1)
+    stop_table = tb.read_stop_words(spark, odd_dir)
+    shortened = jobs.remove_short_words(spark, odd_dir)
+    stops = par.stop_word_list(stop_table, max_words=100_000)
+    inline = Counter(tuple(r) for r in par.remove_stop_words(shortened, stops).collect())
+    joined = par.remove_stop_words(shortened, stop_table)
+    assert Counter(tuple(r) for r in joined.collect()) == inline

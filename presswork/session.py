@@ -19,16 +19,19 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def build_session(
-    master: str = "local[*]",
+    master: str | None = "local[*]",
     app_name: str = "presswork",
     shuffle_partitions: int = 8,
     checkpoint_dir: str | None = None,
     extra_conf: dict[str, str] | None = None,
 ) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs are tuned for."""
+    """Create (or reuse) a session with the settings the jobs are tuned for.
+
+    ``master=None`` leaves the master to ``spark-submit`` or the cluster.
+    """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder.appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -7,10 +7,21 @@ and digests in place of long texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswork.llm import decontamination, mixing, sharding, substring_dedup, url_filters
+from presswork.llm import (
+    decontamination,
+    language,
+    licenses,
+    line_quality,
+    mixing,
+    near_dedup,
+    quality_rules,
+    sharding,
+    substring_dedup,
+    url_filters,
+)
 from presswork.llm.tables import word_count, written
 
 
@@ -18,6 +29,15 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def held_out() -> Column:
+    """A quarter of all documents, by id, that no model learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read(spark, data_dir, "labels").filter(~held_out()).select("doc_id", F.col("quality").alias("label"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, fitting prefix rule and verdict of every page's URL."""
     blocked = (F.col("quality") == 0) | (F.col("toxic") == 1)
@@ -63,3 +83,33 @@ def substring_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that repeat a passage of an earlier document, and a digest of what is left."""
     docs = read(spark, data_dir, "documents")
     return substring_dedup.remove_repeats(docs).select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate class of every document; the first document of a class is kept."""
+    classes = near_dedup.near_duplicate_classes(read(spark, data_dir, "documents"))
+    return classes.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("class_id"), F.lit(True)))
+
+
+def quality_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule figures of every document and whether it stays after line cleaning."""
+    return quality_rules.screen_texts(read(spark, data_dir, "documents")).drop("clean_text")
+
+
+def line_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document by a model that never saw a quarter of them."""
+    docs = read(spark, data_dir, "documents")
+    scored = line_quality.score_texts(docs, line_quality.train(docs, quality_labels(spark, data_dir)))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= line_quality.THRESHOLD).cast("int").alias("predicted"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices of every document."""
+    found = licenses.label_licenses(read(spark, data_dir, "documents"))
+    return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+
+
+def language_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document by a model that never saw a quarter of them."""
+    docs = read(spark, data_dir, "documents")
+    return language.identify(docs, language.train(docs.filter(~held_out()))).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")

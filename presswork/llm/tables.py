@@ -45,3 +45,9 @@ def word_count(text: Column | str) -> Column:
 def normalised_words(text: Column | str) -> Column:
     """Lower-case ASCII letters and digits and all non-ASCII characters, in runs."""
     return F.filter(F.split(ascii_lower(F.coalesce(text, F.lit(""))), NOT_WORD), lambda w: w != "")
+
+
+def sampled(rows: DataFrame, n: int, key: str = "doc_id") -> DataFrame:
+    """About ``n`` of ``rows``, which have distinct keys, by a hash of the key; all if there are fewer."""
+    share = n / max(n, rows.count())
+    return rows.filter(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < F.lit(int(share * (1 << 30))))

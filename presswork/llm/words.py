@@ -106,3 +106,69 @@ class Words:
     def room(self) -> np.ndarray:
         """Words from each word to the end of its document."""
         return np.repeat(self.first[1:], np.diff(self.first)) - np.arange(len(self.hash))
+
+
+def repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys equal an earlier one, and which equal any other."""
+    order = np.argsort(keys, kind="stable")
+    same = keys[order][1:] == keys[order][:-1]
+    later, shared = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
+    later[order[1:]] = same
+    shared[order[1:]] = same
+    shared[order[:-1]] |= same
+    return later, shared
+
+
+class Lines:
+    """Lines of a chunk: ``start``, ``end``, ``doc``; ``first`` line of each document and one more.
+
+    Every text has at least one line, which may be empty.
+    """
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, words: Words):
+        self.data, self.words = data, words
+        breaks = np.flatnonzero(data == 0x0A)
+        owner = np.searchsorted(offsets, breaks, "right") - 1
+        docs = np.arange(len(offsets) - 1)
+        self.doc = np.sort(np.concatenate([docs, owner]))
+        self.first = np.searchsorted(self.doc, np.arange(len(offsets)))
+        self.start = np.sort(np.concatenate([offsets[:-1], breaks + 1]))
+        self.end = np.sort(np.concatenate([breaks, offsets[1:]]))
+        self.word_start = np.searchsorted(words.start, self.start)
+        self.n_words = np.searchsorted(words.start, self.end) - self.word_start
+
+    def count(self, kind: np.ndarray) -> np.ndarray:
+        """Bytes of ``kind``, a table over all byte values, in each line."""
+        sums = np.zeros(len(self.data) + 1, np.int64)
+        np.cumsum(kind[self.data], out=sums[1:])
+        return sums[self.end] - sums[self.start]
+
+    def stutters(self) -> np.ndarray:
+        """Words in each line that equal the word before them."""
+        hashes = self.words.hash
+        sums = np.concatenate([[0], np.cumsum(np.append(False, hashes[1:] == hashes[:-1])[: len(hashes)])])
+        low = np.minimum(self.word_start + 1, self.word_start + self.n_words)
+        return sums[self.word_start + self.n_words] - sums[low]
+
+    def repeats(self) -> np.ndarray:
+        """Lines with a word that equal an earlier line of their document."""
+        hashes = self.words.bytes.ranges(self.start, self.end)
+        keys = mix(hashes + (self.end - self.start).astype(U64) * U64(0x9E3779B97F4A7C15) + self.doc.astype(U64) * U64(0xC2B2AE3D27D4EB4F))
+        return repeated(keys)[0] & (self.n_words > 0)
+
+
+def repeat_cover(words: Words, n: int) -> np.ndarray:
+    """Words inside a run of ``n`` words that their document holds twice or more."""
+    at = np.flatnonzero(words.room() >= n)
+    doc = spread_docs(words.first)[at].astype(U64)
+    shared = at[repeated(mix(words.sums.ranges(at, at + n) + doc * U64(0xC2B2AE3D27D4EB4F)))[1]]
+    edges = np.zeros(len(words.hash) + 1, np.int64)
+    edges[shared] += 1
+    edges[shared + n] -= 1
+    return np.cumsum(edges)[:-1] > 0
+
+
+def per_doc(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of ``values`` over the documents that start at ``first``."""
+    sums = np.concatenate([np.zeros(1, values.dtype if values.dtype.kind == "f" else np.int64), np.cumsum(values)])
+    return sums[first[1:]] - sums[first[:-1]]

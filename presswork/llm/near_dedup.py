@@ -9,9 +9,11 @@ alignment of both sequences, within the band of shifts that the threshold allows
 matches enough runs: ``matched / (runs of both - matched) >= threshold``.
 
 Groups of thousands of copies stay cheap.  Equal texts are one candidate.  In each
-bucket all members are first compared with its hub, the member with most company
-in all its buckets; only members that this leaves in different classes are then
-compared with each other.
+bucket all members are compared with one of them, its hub, and what is similar
+becomes a class.  Further hubs follow from the largest class for those outside it.
+Once this leaves few pairs, or finds little more, the members that are still of
+different classes are compared wherever they share one of their rarest runs, as
+all similar texts do.
 """
 
 from __future__ import annotations
@@ -36,27 +38,31 @@ SKETCH_RUNS = 3
 BLOCK = 1 << 16
 
 
-def labelled_runs(words: Words, k: int = RUN_WORDS) -> list[np.ndarray]:
+def labelled_runs(words: Words, k: int = RUN_WORDS) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each text, its runs of ``k`` words in order, numbered where they repeat.
 
-    A text of fewer words is one run; a text without words has none.
+    A text of fewer words is one run; a text without words has none.  With them
+    comes whether each is the first of its words.
     """
     runs, out = words.run_hashes(k), []
     for low, high in zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
         if high - low < k:
-            out.append(words.sums.ranges(np.array([low]), np.array([high])) if high > low else np.zeros(0, U64))
+            own = words.sums.ranges(np.array([low]), np.array([high])) if high > low else np.zeros(0, U64)
+            out.append((own, np.ones(len(own), bool)))
             continue
         own = runs[low : high - k + 1]
         order = np.argsort(own, kind="stable")
         inner = own[order]
         again = inner[1:] == inner[:-1]
+        fresh = np.ones(len(own), bool)
         if again.any():
             place = np.arange(len(own))
             first = np.maximum.accumulate(np.where(np.append(True, ~again), place, 0))
             labels = np.empty(len(own), U64)
             labels[order] = place - first
-            own = np.where(labels > 0, mix(own + labels * U64(0x9FB21C651E98DF25)), own)
-        out.append(own)
+            fresh = labels == 0
+            own = np.where(~fresh, mix(own + labels * U64(0x9FB21C651E98DF25)), own)
+        out.append((own, fresh))
     return out
 
 
@@ -92,24 +98,29 @@ def sketch_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seeds = np.random.default_rng(11).integers(0, 1 << 63, BANDS * BAND_SKETCHES, dtype=U64) * U64(2) + U64(1)
     for batch in batches:
         for part, data, offsets in chunks(batch, "text"):
-            keys = [band_keys(r, seeds) if len(r) else None for r in labelled_runs(Words(data, offsets, NOT_ALNUM, fold=True))]
+            keys = [band_keys(r, seeds) if len(r) else None for r, _ in labelled_runs(Words(data, offsets, NOT_ALNUM, fold=True))]
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("digest"), pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "digest", "bands"]
             )
 
 
-def similarity(a: np.ndarray, b: np.ndarray, threshold: float = THRESHOLD) -> float:
+def similarity(one: tuple[np.ndarray, np.ndarray], two: tuple[np.ndarray, np.ndarray], threshold: float = THRESHOLD) -> float:
     """Share of runs that the best alignment of two texts matches; 0 where it can't reach ``threshold``.
 
     Labelled runs are distinct within a text, so the longest common subsequence is
     the longest rising sequence of matching places.  An alignment that matches
-    enough runs never shifts by more than the runs it may leave out.
+    enough runs never shifts by more than the runs it may leave out.  The texts must
+    agree as much in their different runs, so that one line repeated throughout
+    doesn't make two texts alike.
     """
+    (a, fresh_a), (b, fresh_b) = one, two
     total = len(a) + len(b)
     need = threshold / (1 + threshold) * total
     if not total or min(len(a), len(b)) < need - 1e-9:
         return 0.0
     _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    if fresh_a[at_a].sum() < threshold / (1 + threshold) * (fresh_a.sum() + fresh_b.sum()) - 1e-9:
+        return 0.0
     inside = np.abs(at_a - at_b) <= max(len(a), len(b)) - need + 1e-9
     order = np.argsort(at_a[inside])
     places = at_b[inside][order]
@@ -127,7 +138,7 @@ def similarity(a: np.ndarray, b: np.ndarray, threshold: float = THRESHOLD) -> fl
 
 def align_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Similarity of the texts of each pair."""
-    def runs(batch: pa.RecordBatch, column: str) -> list[np.ndarray]:
+    def runs(batch: pa.RecordBatch, column: str) -> list[tuple[np.ndarray, np.ndarray]]:
         return [r for _, data, offsets in chunks(batch, column) for r in labelled_runs(Words(data, offsets, NOT_ALNUM, fold=True))]
 
     for whole in batches:
@@ -166,6 +177,63 @@ def components(links: DataFrame) -> DataFrame:
         labels = moved.select("doc_id", "class_id")
 
 
+def split_buckets(placed: DataFrame, turn: int) -> DataFrame:
+    """Buckets whose members (band, key, doc_id, class_id, company) are of several classes.
+
+    With the number of ``pairs`` between classes, and a ``hub`` from the largest
+    class with its ``hub_class``: at first the text with most company in all its
+    buckets, which tends to be the original, and in later turns any other.
+    """
+    rank = F.col("company") if turn == 0 else F.xxhash64("doc_id", F.lit(turn))
+    one = F.max(F.struct(rank.alias("rank"), F.col("doc_id").alias("hub"), F.col("class_id").alias("hub_class")))
+    sizes = placed.groupBy("band", "key", "class_id").agg(F.count("*").alias("n"), one.alias("one"))
+    whole = sizes.groupBy("band", "key").agg(
+        ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"), F.max(F.struct("n", "one"))["one"].alias("one")
+    )
+    return whole.filter("pairs > 0").select("band", "key", "pairs", "one.hub", "one.hub_class")
+
+
+def hub_pairs(placed: DataFrame) -> DataFrame:
+    """The hub of each bucket with every member of another class."""
+    return placed.filter("class_id != hub_class").select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
+
+
+def class_pairs(placed: DataFrame) -> DataFrame:
+    """All pairs of members of one bucket but of different classes, so not both of the largest."""
+    other = placed.select("band", "key", F.col("doc_id").alias("other"), F.col("class_id").alias("other_class"))
+    pairs = placed.filter("class_id != hub_class").join(other, ["band", "key"]).filter("class_id != other_class")
+    return pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
+
+
+def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part, data, offsets in chunks(batch, "text"):
+            runs = [r[fresh].view(np.int64) for r, fresh in labelled_runs(Words(data, offsets, NOT_ALNUM, fold=True))]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("class_id"), pa.array(runs, pa.list_(pa.int64()))], ["doc_id", "class_id", "runs"])
+
+
+def rare_runs(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """``members`` (doc_id, class_id) in one bucket for each of their rarest runs.
+
+    Two texts that agree in a share t of their different runs have one in common even if each
+    leaves out its t most frequent runs but one.  So similar texts meet here, and
+    texts that only share a passage with thousands of others don't.
+    """
+    kind = members.schema["doc_id"].dataType.simpleString()
+    whole = texts.join(members, "doc_id").select("doc_id", "class_id", "text")
+    runs = written(whole.mapInArrow(list_runs, f"doc_id {kind}, class_id {kind}, runs array<long>"), "runs")
+    single = written(runs.select("doc_id", "class_id", F.explode("runs").alias("key")), "single-runs")
+    counted = single.join(single.groupBy("key").agg(F.count("*").alias("n")), "key")
+    size = F.size("runs")
+    rare = (
+        counted.groupBy("doc_id", "class_id")
+        .agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("runs"))
+        .select("doc_id", "class_id", F.explode(F.slice("runs", 1, (size - F.ceil(size * THRESHOLD - 1e-9) + 1).cast("int"))).alias("run"))
+    )
+    rare = rare.filter("run.n > 1").select(F.lit(0).alias("band"), "run.key", "doc_id", "class_id", F.lit(0).alias("company"))
+    return written(rare, "rare-runs")
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id`` of every row of ``docs`` (doc_id, text).
 
@@ -188,34 +256,36 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     spots = written(spots, "band-keys")
     filled = spots.groupBy("band", "key").agg(F.count("*").alias("n")).filter("n > 1")
     members = written(spots.join(filled, ["band", "key"]), "members")
-    company = members.groupBy("doc_id").agg(F.sum("n").alias("company"))
-    hubs = (
-        members.join(company, "doc_id")
-        .groupBy("band", "key")
-        .agg(F.max(F.struct("company", (-F.col("doc_id").cast("long")).alias("back"), "doc_id"))["doc_id"].alias("hub"))
-    )
-    members = written(members.join(hubs, ["band", "key"]).select("band", "key", "doc_id", "hub"), "members")
     ids = small(written(members.select("doc_id").distinct(), "candidates"))
     suspects = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
     suspects = written(suspects, "candidate-texts")
-
-    def pair(x: str, y: str):
-        return F.least(x, y).alias("a"), F.greatest(x, y).alias("b")
-
-    first = written(members.filter("doc_id != hub").select(*pair("doc_id", "hub")).distinct(), "hub-pairs")
-    links = written(verified(first, suspects), "hub-links")
-    # The class so far: the least text that a member is linked to, itself included.
-    ends = links.select(F.col("a").alias("doc_id"), F.col("b").alias("other")).union(links.select("b", "a"))
-    near = ends.groupBy("doc_id").agg(F.least("doc_id", F.min("other")).alias("near"))
-    near = written(components(links) if not links.isEmpty() else near.select("doc_id", F.col("near").alias("class_id")), "near")
-    placed = members.join(near, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
-    split = placed.groupBy("band", "key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).filter("low < high")
-    placed = written(placed.join(split, ["band", "key"], "left_semi"), "split-buckets")
-    other = placed.select("band", "key", F.col("doc_id").alias("other"), F.col("class_id").alias("other_class"))
-    rest = placed.join(other, ["band", "key"]).filter("class_id < other_class AND doc_id != hub AND other != hub")
-    rest = written(rest.select(*pair("doc_id", "other")).distinct(), "other-pairs")
-    links = written(links.union(verified(rest, suspects)), "all-links")
-    classes = components(links) if not rest.isEmpty() else near
+    company = written(members.groupBy("doc_id").agg(F.sum("n").alias("company")), "company")
+    spots, bound = members.select("band", "key", "doc_id").join(company, "doc_id"), members.count()
+    links = classes = None
+    turn, before = 0, float("inf")
+    while True:
+        placed = spots.withColumn("class_id", F.col("doc_id"))
+        if classes is not None:
+            placed = spots.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+        split = written(split_buckets(placed, turn), "split-buckets")
+        pairs_left = split.agg(F.sum("pairs")).first()[0] or 0
+        if not pairs_left:
+            break
+        rest = turn > 0 and (pairs_left <= bound or pairs_left > 0.8 * before)
+        within = placed.join(split, ["band", "key"])
+        if rest:
+            shared = rare_runs(written(within.select("doc_id", "class_id").distinct(), "members-left"), suspects)
+            within = shared.join(split_buckets(shared, 0), ["band", "key"])
+        pairs = written((class_pairs if rest else hub_pairs)(within).distinct(), "pairs")
+        found = written(verified(pairs, suspects), "similar-pairs")
+        links = found if links is None else links.union(found)
+        if not links.isEmpty():
+            classes = components(links)
+        if rest:
+            break
+        turn, before = turn + 1, pairs_left
+    if classes is None:
+        classes = company.select("doc_id", F.col("doc_id").alias("class_id"))
     heads = texts.select("digest", F.col("head").alias("doc_id")).join(classes, "doc_id", "left")
     heads = heads.select("digest", F.coalesce("class_id", "doc_id").alias("class_id"))
     return scanned.select("doc_id", "digest").join(heads, "digest", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))

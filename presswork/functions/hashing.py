@@ -4,24 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 _TWO_TO_32 = 4294967296.0
 
-VECTOR_STRUCT = T.StructType(
-    [
-        T.StructField("v", T.StructType(
-            [
-                T.StructField("type", T.ByteType()),
-                T.StructField("size", T.IntegerType()),
-                T.StructField("indices", T.ArrayType(T.IntegerType())),
-                T.StructField("values", T.ArrayType(T.DoubleType())),
-            ]
-        ))
-    ]
-)
-
-
 def md5_unit(text: Column) -> Column:
     """First 8 hex digits of MD5(UTF-8 bytes) as an unsigned integer, divided by 2^32.
 
@@ -41,14 +26,8 @@ def hash_side(key: Column, seed: int = 0, train_fraction: float = 0.8) -> Column
 def vector_entries(vector: Column | str) -> Column:
     """Stored (index, value) pairs of an MLlib vector as ``array<struct<index, value>>``.
 
-    MLlib vectors cannot be cast to their storage struct, but their JSON
-    form is that struct, so a JSON round trip exposes sparse indices and
-    values without leaving the JVM.  Dense vectors list every position.
+    Dense vectors list every position.
     """
-    v = F.col(vector) if isinstance(vector, str) else vector
-    parsed = F.from_json(F.to_json(F.struct(v.alias("v"))), VECTOR_STRUCT)["v"]
-    indices = F.when(
-        parsed["type"] == F.lit(1),
-        F.sequence(F.lit(0), F.size(parsed["values"]) - F.lit(1)),
-    ).otherwise(parsed["indices"])
-    return F.arrays_zip(indices.alias("index"), parsed["values"].alias("value"))
+    parts = F.unwrap_udt(vector)
+    indices = F.when(parts["type"] == 1, F.sequence(F.lit(0), F.size(parts["values"]) - 1)).otherwise(parts["indices"])
+    return F.arrays_zip(indices.alias("index"), parts["values"].alias("value"))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 WORD = r"[\p{L}\p{N}_]"
 WS = r"[\p{IsWhite_Space}\x{1C}-\x{1F}]"
-NOT_KEPT = r"[^\p{L}\p{N}_,\p{IsWhite_Space}\x{1C}-\x{1F}]+"
+NOT_KEPT = r"[^\p{L}\p{N}_,]+"
 SHORT_WORD = r"(?<![\p{L}\p{N}_])[\p{L}\p{N}_]{1,3}(?![\p{L}\p{N}_])"
 ASCII_WS = r"[ \t\n\x0B\f\r]"
 PARAGRAPH_BREAK = "\n\n"
@@ -44,9 +44,9 @@ def is_blank(text: Column | str) -> Column:
 
 
 def _normalise_body(text: Column) -> Column:
+    # White space becomes one space here too, so each comma has one at most on either side.
     kept = F.regexp_replace(text, NOT_KEPT, " ")
-    glued = F.regexp_replace(kept, WS + "*," + WS + "*", ",")
-    return F.trim(F.regexp_replace(glued, WS + "+", " "))
+    return F.trim(F.regexp_replace(kept, " ?, ?", ","))
 
 
 def _short_words_body(text: Column) -> Column:

@@ -112,13 +112,9 @@ def rank_in_group(scores: DataFrame, key: str = "series") -> DataFrame:
         F.col("issue").asc_nulls_first(),
         F.col("pos").asc_nulls_first(),
         F.col("scored_at").asc_nulls_first(),
-        F.col("p1").asc_nulls_first(),
-        F.col("date").asc_nulls_first(),
-        F.col("issue_label").asc_nulls_first(),
-        F.col("cleaned_paragraph").asc_nulls_first(),
     ]
     ranked = sequence_numbers(
-        p.select(key, "issue", "pos", "scored_at", "p0", "p1", "date", "issue_label", "cleaned_paragraph"),
+        p.select(key, "issue", "pos", "scored_at", "p0"),
         order,
         "rank",
         start=1,

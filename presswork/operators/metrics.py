@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -142,7 +142,10 @@ def _binary_terms(scores: DataFrame, group_cols: Sequence[str] = ()) -> DataFram
     ties counting one half; ``pr`` is the trapezoid between this PR point
     and the previous one (the first point pairs with its own precision).
     """
-    p = labelled_scores(scores).where(F.col("p1").isNotNull())
+    return _area_terms(labelled_scores(scores).where(F.col("p1").isNotNull()), group_cols)
+
+
+def _area_terms(p: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     positive = F.col("issue_label") > F.lit(0.5)
     counts = p.groupBy(*group_cols, F.col("p1").alias("score")).agg(
         F.count_if(positive).alias("pos"), F.count_if(~positive).alias("neg")
@@ -274,23 +277,20 @@ def split_metric_report(
 
 
 def binned_auc(scores: DataFrame, num_bins: int = 1000) -> DataFrame:
-    """Areas under ROC and PR with scores grouped into at most ``num_bins`` bins.
+    """Areas under ROC and PR from scores in bins, without sorting all of them.
 
-    Uses MLlib's binary evaluator, whose sort and binning run distributed.
-    Returns one row; an area is NULL when its curve is undefined.
+    Bins end at ``num_bins`` quantiles of the positives' scores and as many of the
+    negatives', so that none holds more than a small share of either, however few
+    there are.  Returns one row; an area is NULL when its curve is undefined.
     """
-    p = labelled_scores(scores).where(F.col("p1").isNotNull()).select(
-        F.col("p1").alias("score"),
-        F.when(F.col("issue_label") > F.lit(0.5), F.lit(1.0)).otherwise(F.lit(0.0)).alias("label"),
-    )
-    sides = p.agg(F.sum("label").alias("P"), F.count(F.lit(1)).alias("n")).first()
-    positives = int(sides["P"] or 0)
-    negatives = int(sides["n"] or 0) - positives
-    ev = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=num_bins)
-    roc = ev.setMetricName("areaUnderROC").evaluate(p) if positives and negatives else None
-    pr = ev.setMetricName("areaUnderPR").evaluate(p) if positives else None
-    spark = scores.sparkSession
-    return spark.createDataFrame([(roc, pr)], "auc_roc double, auc_pr double")
+    p = labelled_scores(scores).where(F.col("p1").isNotNull()).select("p1", "issue_label")
+    shares = [k / num_bins for k in range(num_bins + 1)]
+    sides = [p.where(side).approxQuantile("p1", shares, 0.1 / num_bins) for side in ("issue_label > 0.5", "issue_label <= 0.5")]
+    cuts = [float("-inf"), *sorted({c for side in sides for c in side}), float("inf")]
+    bins = Bucketizer(splits=cuts, inputCol="p1", outputCol="bin").transform(p)
+    terms = _area_terms(bins.select(F.col("bin").alias("p1"), "issue_label"))
+    roc, pr = _area_columns(F.sum("pos"), F.sum("neg"), F.sum("roc"), F.sum("pr"))
+    return terms.agg(roc.alias("auc_roc"), pr.alias("auc_pr"))
 
 
 # Reference SQL (DuckDB) for the evaluation queries.  The areas are written

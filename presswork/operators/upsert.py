@@ -10,7 +10,6 @@ in any sizes, and a replayed batch changes nothing.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,10 +108,6 @@ def upsert_batches(spark: SparkSession, root: str, batches: list[DataFrame]) ->
     return table.read()
 
 
-def table_root(base: str, name: str) -> str:
-    return os.path.join(base, name)
-
-
 # Reference SQL (DuckDB): the winning row per paragraph key.
 UPSERT_SCORES_SQL = """
 SELECT series, issue, pos, date, issue_label, cleaned_paragraph, probability, model_version, scored_at

@@ -125,6 +125,10 @@ class DatasetBuild:
         return PipelineModel.load(self.featuriser_path)
 
 
+class EmptyDataset(ValueError):
+    """Raised when no paragraph is left to learn features from."""
+
+
 def class_balance(dataset: DataFrame) -> DataFrame:
     return dataset.groupBy("split", "issue_label").agg(F.count(F.lit(1)).alias("n"))
 
@@ -143,6 +147,8 @@ def build_paragraph_dataset(
     stops = stop_words_for_cleaning(stop_words)
     labelled_paragraphs(issues, build.labels(), stops, params).write.mode("overwrite").parquet(build.cleaned_path)
     cleaned = build.cleaned()
+    if cleaned.isEmpty():
+        raise EmptyDataset(f"no issue of {params.year} has a labelled publisher and a paragraph to keep")
     model = feat.fit_featuriser(cleaned, params.features)
     model.write().overwrite().save(build.featuriser_path)
     featurised = model.transform(cleaned).select(*DATASET_COLUMNS, params.features.features_col)

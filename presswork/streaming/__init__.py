@@ -21,13 +21,18 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
+# Files count however old they are: by default a source skips those a week older
+# than the newest one it has seen.
+MAX_FILE_AGE = "36500d"
+
+
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
     """A Parquet file stream over a landing folder, or over the folder of one file.
 
     A path naming a single file streams that file only, via a file-name
     filter on its folder.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     if _is_file(spark, path):

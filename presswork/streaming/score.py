@@ -51,6 +51,7 @@ def start(
         scored = scored_stream(spread(batch), labels, stop_words, model)
         scored.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
+    write(spark.createDataFrame([], schemas.ISSUES), -1)  # gives a table even if nothing has arrived
     run_available(stream.writeStream.foreachBatch(write), f"{out_dir}/checkpoint")
 
 

@@ -16,14 +16,13 @@ that it repeats.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from presswork.llm.words import BLANK, BYTES, HIGH, LOWER, UPPER, Lines, Words, chunks, per_doc, repeat_cover
+from presswork.llm.words import BLANK, BYTES, HIGH, LOWER, LOWERED, UPPER, Lines, Words, chunks, per_doc, repeat_cover
 
 MIN_WORDS = 20
 REPEAT_WORDS = 8
@@ -40,12 +39,22 @@ BARS = np.isin(BYTES, list(b"|>"))
 SHOUTS = BYTES == ord("!")
 CODE_POINTS = ~BLANK & ~((BYTES >= 0x80) & (BYTES < 0xC0))
 
-BOILERPLATE = re.compile(
-    rb"all rights reserved|accept (?:all )?cookies|uses cookies|cookie (?:policy|settings)|privacy policy|terms (?:of (?:use|service)|and conditions)"
-    rb"|enable javascript|click here|read more|sign (?:in|up)|log ?in|subscribe (?:now|to our)|share (?:this|on)|follow us|back to top|skip to content"
-    rb"|lorem ipsum|page not found|add to (?:cart|basket)|powered by|alle rechte vorbehalten|tous droits r\xc3\xa9serv\xc3\xa9s|todos los derechos reservados",
-    re.IGNORECASE,
-)
+# Phrases of site furniture, in lower case.
+BOILERPLATE = [
+    "all rights reserved", "accept cookies", "accept all cookies", "uses cookies", "cookie policy", "cookie settings",
+    "privacy policy", "terms of use", "terms of service", "terms and conditions", "enable javascript", "click here",
+    "read more", "sign in", "sign up", "log in", "login", "subscribe now", "subscribe to our", "share this", "share on",
+    "follow us", "back to top", "skip to content", "lorem ipsum", "page not found", "add to cart", "add to basket",
+    "powered by", "alle rechte vorbehalten", "tous droits réservés", "todos los derechos reservados",
+]
+
+
+def places(text: bytes, phrase: bytes) -> Iterator[int]:
+    at = text.find(phrase)
+    while at >= 0:
+        yield at
+        at = text.find(phrase, at + 1)
+
 
 COLUMNS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -67,7 +76,8 @@ def failing_lines(lines: Lines) -> np.ndarray:
     failed |= (n <= ENTRY_WORDS) & ~ends
     failed |= (n > RUN_ON_WORDS) & (lines.count(MARKS) == 0) & (lines.count(HIGH) * 2 < size)
     failed |= (2 * lines.stutters() >= n) & (n > 2)
-    hits = np.array([m.start() for m in BOILERPLATE.finditer(lines.data.tobytes())], np.int64)
+    folded = LOWERED[lines.data].tobytes()
+    hits = np.array([at for phrase in BOILERPLATE for at in places(folded, phrase.encode())], np.int64)
     at = np.searchsorted(lines.start, hits, "right") - 1
     failed[at[n[at] <= BOILERPLATE_WORDS]] = True
     return failed & some

@@ -13,7 +13,9 @@ bucket all members are compared with one of them, its hub, and what is similar
 becomes a class.  Further hubs follow from the largest class for those outside it.
 Once this leaves few pairs, or finds little more, the members that are still of
 different classes are compared wherever they share one of their rarest runs, as
-all similar texts do.
+all similar texts do.  Texts of the same buckets form blocks of bounded size, and a
+task compares two blocks at once: a matrix product counts the runs that each two
+texts share, and only pairs that share enough are aligned.
 """
 
 from __future__ import annotations
@@ -36,6 +38,9 @@ BAND_SKETCHES = 2
 SKETCH_RUNS = 3
 # Elements of one block of hashes: runs of a text times sketches.
 BLOCK = 1 << 16
+# Texts, and bytes of text, that a task compares with as many others at once.
+BLOCK_TEXTS = 128
+BLOCK_BYTES = 1 << 23
 
 
 def labelled_runs(words: Words, k: int = RUN_WORDS) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -198,11 +203,71 @@ def hub_pairs(placed: DataFrame) -> DataFrame:
     return placed.filter("class_id != hub_class").select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
 
 
-def class_pairs(placed: DataFrame) -> DataFrame:
-    """All pairs of members of one bucket but of different classes, so not both of the largest."""
-    other = placed.select("band", "key", F.col("doc_id").alias("other"), F.col("class_id").alias("other_class"))
-    pairs = placed.filter("class_id != hub_class").join(other, ["band", "key"]).filter("class_id != other_class")
-    return pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
+def shared_runs(runs: list[np.ndarray], columns: int = 1 << 14) -> np.ndarray:
+    """Number of labelled runs that each two texts have in common."""
+    owner = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
+    _, column, counts = np.unique(np.concatenate(runs), return_inverse=True, return_counts=True)
+    common = counts > 1
+    inside = np.flatnonzero(common[column])
+    column = (np.cumsum(common) - 1)[column[inside]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[inside][order], column[order]
+    total = np.zeros((len(runs), len(runs)), np.float32)
+    for low in range(0, int(common.sum()), columns):
+        part = slice(*np.searchsorted(column, [low, low + columns]))
+        held = np.zeros((len(runs), min(columns, int(common.sum()) - low)), np.float32)
+        held[owner[part], column[part] - low] = 1
+        total += held @ held.T
+    return total
+
+
+def link_block(table: pa.Table) -> pa.Table:
+    """Links that join the classes of similar texts of one group.
+
+    Texts of one class, at first or by a link found here, aren't compared again.
+    """
+    batch = table.combine_chunks().to_batches()[0]
+    runs = [r for _, data, offsets in chunks(batch, "text") for r in labelled_runs(Words(data, offsets, NOT_ALNUM, fold=True))]
+    sizes = np.array([len(r) for r, _ in runs])
+    need = THRESHOLD / (1 + THRESHOLD) * (sizes[:, None] + sizes[None, :])
+    _, labels = np.unique(batch.column("class_id").to_numpy(zero_copy_only=False), return_inverse=True)
+    found = []
+    for a, b in np.argwhere(np.triu(shared_runs([r for r, _ in runs]) >= need - 1e-3, 1)).tolist():
+        if labels[a] != labels[b] and (alike := similarity(runs[a], runs[b])):
+            labels[labels == labels[b]] = labels[a]
+            found.append((a, b, alike))
+    left, right, alike = zip(*found, strict=True) if found else ((), (), ())
+    ids = batch.column("doc_id")
+    one, two = (ids.take(pa.array(side, pa.int64())) for side in (left, right))
+    return pa.table({"a": one, "b": two, "similarity": pa.array(alike, pa.float64())})
+
+
+def text_blocks(within: DataFrame, texts: DataFrame) -> DataFrame:
+    """``doc_id``, ``class_id`` and ``block`` of the members of the buckets ``within``.
+
+    Texts of a block share their fullest bucket, and all or none are of its largest class.
+    """
+    home = F.max(F.struct("pairs", "key", (F.col("class_id") == F.col("hub_class")).alias("main")))
+    homes = within.groupBy("doc_id", "class_id").agg(home.alias("home")).select("doc_id", "class_id", "home.key", "home.main")
+    homes = written(homes.join(texts.select("doc_id", F.octet_length("text").alias("bytes")), "doc_id"), "homes")
+    blocks = F.ceil(F.count("*") / BLOCK_TEXTS + F.sum("bytes") / BLOCK_BYTES)
+    counted = homes.groupBy("key", "main").agg(blocks.alias("blocks"))
+    block = F.xxhash64("key", "main", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+    return written(homes.join(counted, ["key", "main"]).select("doc_id", "class_id", block.alias("block")), "text-blocks")
+
+
+def block_links(within: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between similar texts of different classes that share one of the buckets ``within``."""
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    blocks = text_blocks(within, texts)
+    held = within.select("key", "doc_id").join(blocks, "doc_id").groupBy("key", "block")
+    held = written(held.agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")), "bucket-blocks")
+    one, two = (held.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("block", "low", "high"))) for side in "ab")
+    pairs = one.join(two, "key").filter("block_a <= block_b AND least(low_a, low_b) < greatest(high_a, high_b)")
+    pairs = written(pairs.select("block_a", "block_b").distinct(), "block-pairs")
+    sides = pairs.select("block_a", "block_b", F.explode(F.array_distinct(F.array("block_a", "block_b"))).alias("block"))
+    groups = sides.join(blocks, "block").join(texts, "doc_id").select("block_a", "block_b", "doc_id", "class_id", "text")
+    return groups.groupBy("block_a", "block_b").applyInArrow(link_block, f"a {kind}, b {kind}, similarity double")
 
 
 def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -275,9 +340,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         within = placed.join(split, ["band", "key"])
         if rest:
             shared = rare_runs(written(within.select("doc_id", "class_id").distinct(), "members-left"), suspects)
-            within = shared.join(split_buckets(shared, 0), ["band", "key"])
-        pairs = written((class_pairs if rest else hub_pairs)(within).distinct(), "pairs")
-        found = written(verified(pairs, suspects), "similar-pairs")
+            found = block_links(shared.join(split_buckets(shared, 0), ["band", "key"]), suspects)
+        else:
+            found = verified(written(hub_pairs(within).distinct(), "pairs"), suspects)
+        found = written(found, "similar-pairs")
         links = found if links is None else links.union(found)
         if not links.isEmpty():
             classes = components(links)

@@ -97,6 +97,32 @@ def test_many_texts_around_a_common_passage_stay_apart(spark):
     assert all(r.class_id == r.doc_id for r in found)
 
 
+def test_blocks_link_what_pairwise_alignment_links(spark):
+    rng = random.Random(9)
+    base = sentence(rng, 100).split()
+    texts = []
+    for i in range(300):
+        own = base.copy()
+        for k in rng.sample(range(100), rng.choice([1, 2, 6, 9])):
+            own[k] = f"edit{rng.randrange(10**6)}"
+        texts.append((i, " ".join(own)))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    members = docs.select("doc_id", docs["doc_id"].alias("class_id"))
+    shared = near_dedup.rare_runs(members, docs)
+    links = near_dedup.block_links(shared.join(near_dedup.split_buckets(shared, 0), ["band", "key"]), docs)
+    found = {r.doc_id: r.class_id for r in near_dedup.components(near_dedup.written(links, "links")).collect()}
+    runs = [[" ".join(t.split()[k : k + 5]) for k in range(96)] for _, t in texts]
+    classes = list(range(300))
+    for a in range(300):
+        for b in range(a):
+            same = len(set(runs[a]) & set(runs[b]))
+            if same / (192 - same) >= 0.8 and classes[a] != classes[b]:
+                low, high = sorted((classes[a], classes[b]))
+                classes = [low if c == high else c for c in classes]
+    assert 1 < len(set(classes)) < 300
+    assert [found.get(i, i) for i in range(300)] == classes
+
+
 def test_line_chains_learn_and_score(spark, docs, rows, nothing):
     rng = random.Random(3)
     good = [(i, "\n".join(sentence(rng, 12) for _ in range(4))) for i in range(0, 120, 2)]

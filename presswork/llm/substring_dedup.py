@@ -2,7 +2,8 @@
 
 A passage is a window of ``window`` consecutive words.  Windows are found by
 doubling: runs of half a window that more than one document holds are extended to
-whole windows, and only those that repeat again count.
+whole windows, and only those that repeat again count.  All other runs are dropped
+before anything else is kept of them.
 
 Not every run needs a row.  Each window is represented by the run with the least
 hash among those inside it, a choice that depends on the window's words alone, so
@@ -142,7 +143,11 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     spark_type = docs.schema["doc_id"].dataType.simpleString()
     ids = f"doc_id {spark_type}, text_key long"
     docs = docs.select(*KEYS, "text").filter("doc_id IS NOT NULL")
-    found = written(docs.mapInArrow(find_spans(window), f"{ids}, start int, n int, run long, span long"), "word-spans")
+    spans = docs.mapInArrow(find_spans(window), f"{ids}, start int, n int, run long, span long")
+    # Texts are scanned twice: most runs stand in one document only, so storing all spans costs more.
+    runs = spans.groupBy("run").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    runs = written(runs.filter("high > low").select("run"), "repeated-runs")
+    found = written(spans.join(runs, "run", "left_semi"), "repeated-spans")
     # One row per different span: its earliest occurrence, and whether others follow.
     spans = found.groupBy("run", "span").agg(
         F.min(F.struct(*KEYS, "start", "n")).alias("origin"), F.max("doc_id").alias("last")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from presswork.functions.probability import class_probability, with_probability_columns
 from presswork.operators import catalogue as cat
+from presswork.operators import comparison
 from presswork.operators import corpus as corp
 from presswork.operators import distributions as dist
 from presswork.operators import features as feat
@@ -20,7 +21,9 @@ from presswork.operators import groups as grp
 from presswork.operators import metrics as met
 from presswork.operators import paragraphs as par
 from presswork.operators import reports as rep
+from presswork.operators import terms
 from presswork.operators import upsert as ups
+from presswork.plans import archive, cross_validation
 from presswork.plans import dataset as ds
 from presswork.plans import end_to_end as e2e
 from presswork.plans import reports as report_jobs
@@ -250,6 +253,24 @@ def end_to_end_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_unseen_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Other years and unlabelled publishers, scored by the model of a finished run."""
+    build = _build(spark, data_dir)
+    model_path = f"{build.root}/model"
+    trn.train_classifier(build, model_path)
+    return archive.score_unseen(
+        tb.read_issues(spark, data_dir), build.labels(), _stops(spark, data_dir), model_path, f"{build.root}/unseen"
+    )
+
+
+def cross_validate_publishers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cross_validation.cross_validate(_labelled_paragraphs(spark, data_dir), work_dir(spark, "cross-validation"))
+
+
+def party_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return terms.party_terms(_labelled_paragraphs(spark, data_dir))
+
+
 # Scoring-run reports
 
 
@@ -329,6 +350,10 @@ def series_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_jobs.series_report(_scores(spark, data_dir), work_dir(spark, "series-report"))
 
 
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparison.compare_models(_scores(spark, data_dir))
+
+
 # Metrics
 
 
@@ -403,7 +428,7 @@ def top_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mistake_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dist.histogram(mistakes(spark, data_dir), "p0")
+    return dist.histogram(rep.confident(_scores(spark, data_dir)).where(rep.is_mistake()), "p0")
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,9 +66,9 @@ def labelled_paragraphs(
     issues: DataFrame, labels: DataFrame, stop_words: list[str] | DataFrame, params: DatasetParams = DatasetParams()
 ) -> DataFrame:
     """Cleaned paragraphs of the year's labelled issues with their side, before the label filter."""
-    joined = cat.labelled_corpus(corp.corpus_by_year(issues, params.year), labels)
+    joined = cat.labelled_corpus(spread(corp.corpus_by_year(issues, params.year)), labels)
     keep = ["series", "issue", "date", "metadata", "issue_label"]
-    paragraphs = clean_paragraphs(spread(joined), stop_words, keep=keep)
+    paragraphs = clean_paragraphs(joined, stop_words, keep=keep)
     return paragraphs.withColumn("split", split_column("series", params)).select(*DATASET_COLUMNS)
 
 

@@ -163,8 +163,10 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         .agg(F.count("*").alias("n"), F.min("origin.doc_id").alias("low"), F.max("origin.doc_id").alias("high"))
         .filter("n > 1 AND high > low")
     )
-    unclear = spans.join(mixed.select("run"), "run").select("origin.*")
-    unclear = written(unclear.groupBy(*KEYS).agg(F.collect_list(F.struct("start", "n")).alias("spans")), "unclear-spans")
+    # A document may hold its span at several places, and each must go if an earlier one has its windows.
+    unclear = spans.join(mixed.select("run"), "run").select("run", "span", "origin.doc_id")
+    unclear = found.join(unclear, ["run", "span", "doc_id"])
+    unclear = written(unclear.groupBy(*KEYS).agg(F.collect_set(F.struct("start", "n")).alias("spans")), "unclear-spans")
     windows = docs.join(unclear, KEYS).select(*KEYS, "text", "spans")
     windows = written(windows.mapInArrow(open_windows(window), f"{ids}, start int, left long, right long"), "windows")
     first = windows.groupBy("left", "right").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))

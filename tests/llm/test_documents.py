@@ -39,10 +39,10 @@ def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_repeated_passages_are_cut(docs, rows, nothing):
-    found = {(r.doc_id, r.n_words, r.n_removed, r.kept_sha256) for r in substring_dedup.remove_repeats(docs.filter("doc_id IS NOT NULL")).collect()}
+def without_repeats(rows):
+    """What is left of (doc_id, text) rows, in order of doc_id, by comparing every window."""
     seen, expected = {}, set()
-    for i, text in [(r[0], r[1]) for r in rows if r[0] is not None]:
+    for i, text in rows:
         words = BLANK_WORDS.findall(text or "")
         cut = set()
         for k in range(len(words) - 49):
@@ -50,10 +50,25 @@ def test_repeated_passages_are_cut(docs, rows, nothing):
                 cut.update(range(k, k + 50))
         kept = " ".join(w for k, w in enumerate(words) if k not in cut)
         expected.add((i, len(words), len(cut), hashlib.sha256(kept.encode()).hexdigest()))
-    assert found == expected
+    return expected
+
+
+def test_repeated_passages_are_cut(docs, rows, nothing):
+    found = {(r.doc_id, r.n_words, r.n_removed, r.kept_sha256) for r in substring_dedup.remove_repeats(docs.filter("doc_id IS NOT NULL")).collect()}
+    assert found == without_repeats([r[:2] for r in rows if r[0] is not None])
     assert substring_dedup.remove_repeats(nothing).count() == 0
 
 
+def test_a_passage_goes_from_every_place_in_a_document(spark):
+    rng = random.Random(12)
+    passage, other = sentence(rng, 60), sentence(rng, 60)
+    texts = [(1, passage), (2, " ".join([passage] * 5)), (3, f"{other} {sentence(rng, 9)}")]
+    texts += [(4, f"{sentence(rng, 9)} {other} {tail}") for tail in ("one end", "another end")]
+    found = substring_dedup.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in found} == {1: 0, 2: 300, 3: 0, 4: 60}
+    assert {tuple(r)[:4] for r in found} == without_repeats(texts)
+
+
 def test_line_rules_count_and_clean(docs, rows, nothing):
     found = quality_rules.screen_texts(docs).collect()
     assert len(found) == len(rows)

@@ -40,9 +40,8 @@ def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, fitting prefix rule and verdict of every page's URL."""
-    blocked = (F.col("quality") == 0) | (F.col("toxic") == 1)
-    labels = read(spark, data_dir, "labels").select(F.col("doc_id").alias("page_id"), blocked.alias("blocked"))
-    return url_filters.judge_urls(read(spark, data_dir, "pages"), labels)
+    pages = read(spark, data_dir, "pages")
+    return url_filters.judge_urls(pages, url_filters.poor_pages(pages))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,15 +5,21 @@ FP-growth finds combinations of URL tokens that go with blocked pages often
 enough (support) and reliably enough (confidence).  A URL has at most one token
 of each kind, so the number of frequent combinations is at most
 ``2 ** kinds / min_support`` and the rule table can be broadcast.
+
+Whether a page counts as blocked for this is judged by its own text (``poor_pages``),
+not by the prefix rules: those cover some hosts and languages only, and combinations
+mined from them would carry over to all other hosts.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import NGram
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presswork.llm.tables import ascii_lower, written
+from presswork.llm.quality_rules import MAX_REPEATED, MIN_WORDS, REPEAT_WORDS
+from presswork.llm.tables import NOT_WORD, ascii_lower, written
 
 # (host, path, verdict): a rule covers the host and its subdomains, below the path.
 PREFIX_RULES = (
@@ -24,6 +30,9 @@ PREFIX_RULES = (
     ("net", "/fr/", "block"),
 )
 BLOCKED = "verdict=block"
+# Parts of a page that aren't shown in it; what is never closed lasts to the end.
+HIDDEN = r"(?is)<(script|style|title)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
+SYMBOLS = "#*$%&|"
 
 
 def url_host(url: Column) -> Column:
@@ -68,6 +77,27 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
     )
 
 
+def poor_pages(pages: DataFrame) -> DataFrame:
+    """page_id and ``blocked``, whether the text shown is poor, of ``pages`` (page_id, html).
+
+    A text is poor with fewer than ``MIN_WORDS`` words, with one symbol for every two
+    words or more, or if over ``MAX_REPEATED`` of its runs of ``REPEAT_WORDS`` words
+    repeat an earlier one.  A page without html isn't judged: ``blocked`` is NULL.
+    """
+    shown = F.regexp_replace(F.regexp_replace("html", HIDDEN, " "), r"<[^<>]*>", " ")
+    texts = pages.select("page_id", F.col("html").isNotNull().alias("judged"), F.coalesce(shown, F.lit("")).alias("text"))
+    texts = texts.withColumns({
+        "words": F.array_remove(F.split(F.lower("text"), NOT_WORD), ""),
+        "symbols": F.length(F.regexp_replace("text", f"[^{SYMBOLS}]+", "")),
+    })
+    runs = NGram(n=REPEAT_WORDS, inputCol="words", outputCol="runs").transform(texts)
+    n, n_runs = F.size("words"), F.size("runs")
+    repeats = n_runs - F.size(F.array_distinct("runs"))
+    poor = (n < MIN_WORDS) | (2 * F.col("symbols") >= n) | (repeats > MAX_REPEATED * n_runs)
+    # Written, as a filter on the verdict would otherwise repeat the work on the text.
+    return written(runs.select("page_id", F.when(F.col("judged"), poor).alias("blocked")), "page-quality")
+
+
 def mine_rules(labelled: DataFrame, min_support: float, min_pages: int, min_confidence: float) -> DataFrame:
     """Token combinations (``items``) that imply a block, with their confidence.
 

@@ -129,6 +129,23 @@ NAMES = [
     ("cc-by-nc-nd", "creative commons attribution", r"creative commons attribution non ?commercial no ?deriv(?:s|atives)(?: [1234] [05])?"),
 ]
 
+# SPDX identifiers of each label; suffixes such as "-only" may follow.
+SPDX = {
+    "mit": "MIT", "mit-0": "MIT-0", "x11": "X11", "apache-1": "Apache-1.0 Apache-1.1", "apache-2": "Apache-2.0",
+    "bsd-2-clause": "BSD-2-Clause", "bsd-3-clause": "BSD-3-Clause", "bsd-4-clause": "BSD-4-Clause", "0bsd": "0BSD",
+    "isc": "ISC", "gpl-1": "GPL-1.0", "gpl-2": "GPL-2.0", "gpl-3": "GPL-3.0", "lgpl-2.1": "LGPL-2.0 LGPL-2.1",
+    "lgpl-3": "LGPL-3.0", "agpl-3": "AGPL-3.0", "gfdl": "GFDL-1.1 GFDL-1.2 GFDL-1.3", "mpl-1.1": "MPL-1.0 MPL-1.1",
+    "mpl-2": "MPL-2.0", "epl-1": "EPL-1.0", "epl-2": "EPL-2.0", "cddl": "CDDL-1.0 CDDL-1.1", "cpl": "CPL-1.0",
+    "eupl": "EUPL-1.0 EUPL-1.1 EUPL-1.2", "osl-3": "OSL-3.0", "afl-3": "AFL-2.0 AFL-2.1 AFL-3.0",
+    "artistic": "Artistic-1.0", "artistic-2": "Artistic-2.0", "bsl": "BSL-1.0", "busl": "BUSL-1.1", "sspl": "SSPL-1.0",
+    "elastic-2": "Elastic-2.0", "polyform": "PolyForm-Noncommercial-1.0.0 PolyForm-Small-Business-1.0.0",
+    "zlib": "Zlib", "libpng": "Libpng libpng-2.0", "openssl": "OpenSSL", "php": "PHP-3.0 PHP-3.01", "psf-2": "PSF-2.0 Python-2.0",
+    "ruby": "Ruby", "postgresql": "PostgreSQL", "unicode": "Unicode-3.0 Unicode-DFS-2015 Unicode-DFS-2016 Unicode-TOU",
+    "ncsa": "NCSA", "w3c": "W3C W3C-19980720 W3C-20150513", "wtfpl": "WTFPL", "unlicense": "Unlicense", "ofl": "OFL-1.0 OFL-1.1",
+    "mulan-2": "MulanPSL-2.0", "ms-pl": "MS-PL", "ms-rl": "MS-RL", "odbl": "ODbL-1.0", "odc-by": "ODC-By-1.0", "pddl": "PDDL-1.0",
+    "ogl": "OGL-UK-1.0 OGL-UK-2.0 OGL-UK-3.0", "cc0": "CC0-1.0",
+} | {f"cc-{kind}": " ".join(f"CC-{kind.upper()}-{v}" for v in ("1.0", "2.0", "2.5", "3.0", "4.0")) for kind in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")}
+
 # Sentences that give a license away without its name.
 SENTENCES = [
     ("mit", "hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy"),
@@ -149,9 +166,8 @@ SENTENCES = [
 GRANT = r"(?:licen[sc]ed|released|distributed|available|published|provided|covered|shared|used) (?:to you )?(?:under|by) (?:an? |the )?(?:terms of )?(?:an? |the )?"
 # Spelling of a rule, its priority and trust; the name replaces the braces.
 FORMS = [
-    (r"spdx license identifier (?:{})", ("spdx",), 0, 1.0),
-    (GRANT + r"(?:{})", (), 1, 0.95),
-    (r"(?:{})", (), 2, 0.6),
+    (GRANT + r"(?:{})", 1, 0.95),
+    (r"(?:{})", 2, 0.6),
 ]
 
 
@@ -164,8 +180,11 @@ def signature_rules() -> list[Rule]:
 
     rules = [rule(label, tuple(words.split()), phrase, 0, 0.9, True) for label, words, phrase in PHRASES]
     rules += [rule(label, tuple(words.split()), text, 1, 0.9) for label, words, text in SENTENCES]
-    for form, more, priority, trust in FORMS:
-        rules += [rule(label, (*words.split(), *more), form.format(name), priority, trust) for label, words, name in NAMES]
+    for label, identifiers in SPDX.items():
+        names = "|".join(re.sub(r"[^a-z0-9]+", " ", x) for x in identifiers.lower().split())
+        rules.append(rule(label, ("spdx",), f"spdx license identifier (?:{names})", 0, 1.0))
+    for form, priority, trust in FORMS:
+        rules += [rule(label, tuple(words.split()), form.format(name), priority, trust) for label, words, name in NAMES]
     return sorted(rules, key=lambda r: r.priority)
 
 

@@ -170,6 +170,15 @@ def test_license_notices(spark, docs, rows):
     assert licenses.label_licenses(docs).filter("size(labels) = 0 AND score = 0").count() == len(rows)
 
 
+def test_every_spdx_tag_gives_its_license(spark):
+    tags = {"MIT": "mit", "ISC": "isc", "Zlib": "zlib", "EPL-2.0": "epl-2", "BSL-1.0": "bsl", "OFL-1.1": "ofl", "GPL-3.0-or-later": "gpl-3"}
+    tags |= {tag: label for label, identifiers in licenses.SPDX.items() for tag in identifiers.split()}
+    texts = [(tag, f"# SPDX-License-Identifier: {tag}\nimport os") for tag in tags]
+    found = licenses.label_licenses(spark.createDataFrame(texts, "doc_id string, text string")).collect()
+    # Basic phrases, such as "cc by nc", are always reported too.
+    assert all(set(r.labels) == {tags[r.doc_id], *r.base_labels} and r.score == 1.0 for r in found)
+
+
 def test_languages(spark, docs, nothing):
     rng = random.Random(4)
     speech = {"xx": "kora milu tane soba", "yy": "zwick pfarg stulm grenz", "zz": "été façon où garçon"}

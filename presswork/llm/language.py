@@ -24,13 +24,13 @@ from presswork.llm.words import BYTES, DIGIT, HIGH, LOWER, LOWERED, U64, UPPER,
 SPECTRUM = 1 << 13
 SEGMENT = 4096
 RUN = 4
-# Bounds of the training sample: languages, and segments of each; landmarks in all.
-LANGUAGES = 200
+# Training segments of each language; landmarks in all, or two for each language if that is more.
 TRAINING_SEGMENTS = 400
 LANDMARKS = 128
 PENALTY = 1e-3
-# Segments of one matrix product.
+# Segments of one matrix product, in use and in training.
 BLOCK = 128
+TRAINING_BLOCK = 4096
 
 SPACED = np.where(UPPER | LOWER | HIGH, LOWERED, 0x20).astype(np.uint32)
 
@@ -78,20 +78,31 @@ class LanguageModel:
         return kernel(found, self.landmarks.astype(np.float32)) @ self.weights
 
 
-def fit(found: np.ndarray, labels: list[str]) -> LanguageModel:
-    """One-versus-rest ridge regression on the kernels with evenly chosen landmarks."""
-    languages = sorted(set(labels))
-    own = np.array([languages.index(x) for x in labels], np.int64)
+def unpacked(bits: np.ndarray) -> np.ndarray:
+    return np.unpackbits(bits, axis=1).astype(np.float32)
+
+
+def fit(bits: np.ndarray, labels: list[str]) -> LanguageModel:
+    """One-versus-rest ridge regression on the kernels with evenly chosen landmarks.
+
+    ``bits`` has a packed spectrum in each row.  They are unpacked in blocks, which take
+    far less memory than all at once.
+    """
+    languages, own = np.unique(np.array(labels, object), return_inverse=True)
     # Rows come in no order of content, so the first of each language are a fair choice.
+    sizes, order = np.bincount(own), np.argsort(own, kind="stable")
     turn = np.zeros(len(own), np.int64)
-    for k in range(len(languages)):
-        turn[own == k] = np.arange((own == k).sum())
+    turn[order] = np.arange(len(own)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     chosen = np.lexsort((own, turn))[: max(LANDMARKS, 2 * len(languages))]
-    near, among = kernel(found, found[chosen]).astype(np.float64), kernel(found[chosen], found[chosen]).astype(np.float64)
-    target = np.where(own[:, None] == np.arange(len(languages)), 1.0, -1.0)
-    share = 1 / np.bincount(own)[own][:, None]
-    left = near.T @ (near * share) + PENALTY * (among + 1e-3 * np.eye(len(chosen)))
-    return LanguageModel(languages, found[chosen].astype(np.uint8), np.linalg.solve(left, near.T @ (target * share)).astype(np.float32))
+    landmarks = unpacked(bits[chosen])
+    left = PENALTY * (kernel(landmarks, landmarks).astype(np.float64) + 1e-3 * np.eye(len(chosen)))
+    right = np.zeros((len(chosen), len(languages)))
+    for k in range(0, len(own), TRAINING_BLOCK):
+        part = own[k : k + TRAINING_BLOCK]
+        near, share = kernel(unpacked(bits[k : k + TRAINING_BLOCK]), landmarks).astype(np.float64), 1 / sizes[part][:, None]
+        left += near.T @ (near * share)
+        right += near.T @ (np.where(part[:, None] == np.arange(len(languages)), 1.0, -1.0) * share)
+    return LanguageModel(languages.tolist(), landmarks.astype(np.uint8), np.linalg.solve(left, right).astype(np.float32))
 
 
 def _spectra_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,19 +119,18 @@ def _spectra_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train(docs: DataFrame) -> LanguageModel | None:
     """Fit to a sample of ``docs`` (doc_id, text, lang); None if no text has a language.
 
-    About ``TRAINING_SEGMENTS`` texts of each of the ``LANGUAGES`` most frequent
-    languages are chosen by a hash of the text, and one segment of each is used.
+    About ``TRAINING_SEGMENTS`` texts of every language are chosen by a hash of the
+    text, and one segment of each is used.
     """
     known = docs.filter("lang IS NOT NULL AND trim(text) != ''").select("lang", "text")
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
-    if not counts:
-        return None
-    bound = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, TRAINING_SEGMENTS / r["count"]) * (1 << 30))])
-    chosen = known.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < bound[F.col("lang")]).dropDuplicates(["text", "lang"])
+    share = F.least(F.lit(1.0), F.lit(TRAINING_SEGMENTS) / F.count("*"))
+    bounds = known.groupBy("lang").agg((share * (1 << 30)).alias("bound"))
+    chosen = known.join(F.broadcast(bounds), "lang").filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("bound"))
+    chosen = chosen.select("lang", "text").dropDuplicates(["text", "lang"])
     rows = chosen.mapInArrow(_spectra_of, "lang string, bits binary").orderBy(F.xxhash64("bits"), "lang").collect()
     if not rows:
         return None
-    return fit(np.stack([np.unpackbits(np.frombuffer(r.bits, np.uint8)) for r in rows]).astype(np.float32), [r.lang for r in rows])
+    return fit(np.stack([np.frombuffer(r.bits, np.uint8) for r in rows]), [r.lang for r in rows])
 
 
 def has_letters(data: np.ndarray) -> bool:

@@ -192,6 +192,16 @@ def test_languages(spark, docs, nothing):
     assert {r.lang_pred for r in language.identify(docs, None).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_too(spark):
+    """Made-up languages, each with words of its own."""
+    rng = random.Random(7)
+    speech = {f"l{k:03}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(8)] for k in range(230)}
+    texts = [(f"{lang}-{i}", " ".join(rng.choices(words, k=30)), lang) for lang, words in speech.items() for i in range(3)]
+    docs = spark.createDataFrame(texts, "doc_id string, text string, lang string")
+    found = language.identify(docs, language.train(docs)).collect()
+    assert all(r.lang_pred == r.doc_id[:4] for r in found)
+
+
 def test_benchmark_windows_are_found(spark, docs, rows, nothing):
     passage = " ".join(rows[4][1].split()[10:30]).upper()
     items = spark.createDataFrame([(1, passage), (2, "été öl"), (3, None), (4, "")], "item_id long, text string")

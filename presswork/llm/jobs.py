@@ -7,16 +7,22 @@ and digests in place of long texts.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.llm import (
+    clustering,
     decontamination,
     language,
     licenses,
     line_quality,
+    manifest,
     mixing,
     near_dedup,
+    packing,
     quality_rules,
     sharding,
     substring_dedup,
@@ -112,3 +118,33 @@ def language_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document by a model that never saw a quarter of them."""
     docs = read(spark, data_dir, "documents")
     return language.identify(docs, language.train(docs.filter(~held_out()))).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Place of every piece of every document in training sequences of 2048 tokens.
+
+    ``tokenizer_dir`` holds byte_bpe_50k.tiktoken; by default it is ``$TOKENIZER_DIR``.
+    """
+    ranks = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_text()
+    pieces = packing.pack_documents(read(spark, data_dir, "documents"), ranks)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding after three exact rounds, with the inertia of clusters and of all."""
+    return clustering.with_inertia(*clustering.cluster_vectors(read(spark, data_dir, "embeddings")))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest and proof of every document, tried on a copy whose line breaks are partly lost.
+
+    The copy lacks the line breaks of documents whose id has an even CRC-32; the
+    manifest must reject those that had any, and no others.
+    """
+    lost = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    copy = F.when(lost, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    rows = manifest.build_manifest(read(spark, data_dir, "documents"), copy)
+    back = manifest.folded(F.col("current_leaf"), F.col("path"))
+    return rows.select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest().alias("proof_sha256"), back.alias("folded_root"), manifest.verified().alias("verified")
+    )

@@ -28,7 +28,7 @@ from presswork.plans import dataset as ds
 from presswork.plans import end_to_end as e2e
 from presswork.plans import reports as report_jobs
 from presswork.plans import training as trn
-from presswork.session import spread, work_dir
+from presswork.session import spread, stored, work_dir
 from presswork.sources import schemas
 from presswork.sources import tables as tb
 from presswork.sources.csv import read_csv, write_csv
@@ -56,16 +56,10 @@ def _p0(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scores(spark, data_dir).select("series", class_probability("probability", 0).alias("p0"))
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = work_dir(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _labelled_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned paragraphs of the labelled corpus (both sides, all labels), stored once."""
     paragraphs = ds.labelled_paragraphs(tb.read_issues(spark, data_dir), _labels(spark, data_dir), _stops(spark, data_dir))
-    return _stored(paragraphs, "labelled-paragraphs")
+    return stored(paragraphs, "labelled-paragraphs")
 
 
 def _build(spark: SparkSession, data_dir: str) -> ds.DatasetBuild:
@@ -86,7 +80,7 @@ def corpus_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored(corp.dedupe_issues(tb.read_issues(spark, data_dir)), "current-issues")
+    return stored(corp.dedupe_issues(tb.read_issues(spark, data_dir)), "current-issues")
 
 
 def validate_issues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +92,7 @@ def validate_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored(_labels(spark, data_dir), "labels")
+    return stored(_labels(spark, data_dir), "labels")
 
 
 def tag_labels_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +196,7 @@ def hashed_tf(spark: SparkSession, data_dir: str) -> DataFrame:
 def _tf_of_dataset(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     paragraphs = _labelled_paragraphs(spark, data_dir)
     keys = ["series", "issue", "pos"]
-    return _stored(feat.hashed_tf(paragraphs, keys), "dataset-tf"), paragraphs.count()
+    return stored(feat.hashed_tf(paragraphs, keys), "dataset-tf"), paragraphs.count()
 
 
 def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,9 +220,8 @@ def score_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path = f"{build.root}/model"
     trn.train_classifier(build, model_path)
     loaded = trn.load_for_scoring(spark, model_path)
-    scored = trn.score_stored(loaded, build.dataset(), ["series", "issue", "pos", "issue_label"])
-    stored = _stored(scored, "scores")
-    return stored.select("series", "issue", "pos", "issue_label", "p0", "p1", "max_prob", "prediction")
+    scored = trn.scorestored(loaded, build.dataset(), ["series", "issue", "pos", "issue_label"])
+    return stored(scored, "scores").select("series", "issue", "pos", "issue_label", "p0", "p1", "max_prob", "prediction")
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,11 +278,11 @@ def confident_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_confident(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored(rep.top_confident(_scores(spark, data_dir)), "top-confident").orderBy("rank")
+    return stored(rep.top_confident(_scores(spark, data_dir)), "top-confident").orderBy("rank")
 
 
 def mistakes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored(rep.mistakes(_scores(spark, data_dir)), "mistakes")
+    return stored(rep.mistakes(_scores(spark, data_dir)), "mistakes")
 
 
 def majority_vote(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,7 +290,7 @@ def majority_vote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vote_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored(rep.vote_summary(rep.majority_vote(_scores(spark, data_dir))), "vote-summary")
+    return stored(rep.vote_summary(rep.majority_vote(_scores(spark, data_dir))), "vote-summary")
 
 
 def indexed_votes_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presswork.functions.labels import PARTY_RULES, LabelRules, is_placeholder, label_from_tags
-from presswork.session import broadcast_if_small
 
 LABEL_COLUMNS = ["series", "metadata", "issue_label"]
 
@@ -38,12 +37,11 @@ def tag_labels_unique(labels: DataFrame) -> DataFrame:
 def labelled_corpus(corpus: DataFrame, labels: DataFrame) -> DataFrame:
     """Inner join of corpus rows with label rows on the exact series key.
 
-    The label table has about one row per publisher, so it is broadcast
-    after a size check; the corpus, where one publisher may hold a large
-    share of the rows, is then never shuffled by publisher.
+    The label table has about one row per publisher.  Spark broadcasts it while its
+    bytes allow, so the corpus, where one publisher may hold a large share of the
+    rows, isn't shuffled by publisher; beyond that it splits the large publishers.
     """
-    side = broadcast_if_small(labels.select(*LABEL_COLUMNS))
-    return corpus.join(side, "series", "inner").select(
+    return corpus.join(labels.select(*LABEL_COLUMNS), "series", "inner").select(
         "series", "issue", "date", "text", "metadata", "issue_label"
     )
 
@@ -58,8 +56,9 @@ def validate_catalogue(
     ``conflict`` (the same series passes the earlier checks with different
     contents; all such rows are rejected).  Exact repeats are accepted.
     """
-    known = issues.select("series").distinct().withColumn("_known", F.lit(True))
-    staged = catalogue.join(broadcast_if_small(known), "series", "left")
+    listed = issues.select("series").join(catalogue.select("series"), "series", "left_semi")
+    known = listed.distinct().withColumn("_known", F.lit(True))  # no more keys than the directory has
+    staged = catalogue.join(known, "series", "left")
     early = (
         F.when(F.col("series").isNull(), F.lit("null_series"))
         .when(F.col("contents").isNull(), F.lit("null_contents"))

@@ -9,13 +9,12 @@ from presswork.functions.probability import SCORED_ROWS_SQL, with_probability_co
 
 
 def latest_per_version(scores: DataFrame) -> DataFrame:
-    """One row per model version and paragraph: the latest, then the greater ``p1``.
+    """One row per model version and paragraph: the one that a merge of scores keeps.
 
-    Only rows with a class-0 probability count.  The text takes no part, so the
-    shuffle moves narrow rows.
+    Only rows with a class-0 probability count.
     """
     p = with_probability_columns(scores).where(F.col("p0").isNotNull())
-    best = F.max(F.struct("scored_at", "p1", "series", "date", "issue_label", "p0", "prediction")).alias("best")
+    best = F.max(F.struct("scored_at", "p1", "series", "date", "issue_label", "cleaned_paragraph", "probability", "p0", "prediction")).alias("best")
     return p.groupBy("model_version", "issue", "pos").agg(best).select(
         "model_version", "issue", "pos", "best.series", "best.issue_label", "best.p0", "best.prediction"
     )
@@ -51,7 +50,7 @@ ordered AS (
   SELECT *, row_number() OVER (
     PARTITION BY model_version, issue, pos
     ORDER BY scored_at DESC, p1 DESC NULLS LAST, series DESC NULLS LAST, date DESC NULLS LAST,
-             issue_label DESC NULLS LAST, p0 DESC) AS rn
+             issue_label DESC NULLS LAST, cleaned_paragraph DESC NULLS LAST, probability DESC) AS rn
   FROM scored WHERE p0 IS NOT NULL
 ),
 latest AS (SELECT * FROM ordered WHERE rn = 1)

@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presswork.session import broadcast_if_small
+from presswork.session import stored
 
 BINS = 20
 DENSITY_POINTS = 200
@@ -48,21 +48,20 @@ def _widened(lo: Column, hi: Column) -> tuple[Column, Column]:
 def grouped_histogram(values: DataFrame, value_col: str, group_cols: list[str], bins: int = BINS) -> DataFrame:
     """``groups, bin, lower, upper, count`` with every bin of every group present.
 
-    Per-group ranges come from one aggregate (one row per group); the range
-    table is broadcast back to the values when its row count passes the
-    size check (otherwise joined by a shuffle), and empty bins come from
-    exploding ``sequence(0, bins - 1)`` on that same table.
+    Per-group ranges come from one aggregate, stored with one row per group.  They are
+    joined back to the values to find their bins, and empty bins come from exploding
+    ``sequence(0, bins - 1)`` on them; so the values are read twice.
     """
+    if not group_cols:
+        raise ValueError("grouped_histogram needs at least one group column")
     v = values.where(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).alias("_v"))
     raw = v.groupBy(*group_cols).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
     lo, hi = _widened(F.col("_lo"), F.col("_hi"))
     ranges = raw.select(*group_cols, lo.alias("lo"), hi.alias("hi")).withColumn(
         "width", (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     )
-    keyed = v.join(broadcast_if_small(ranges), group_cols) if group_cols else None
-    if keyed is None:
-        raise ValueError("grouped_histogram needs at least one group column")
-    counts = keyed.select(
+    ranges = stored(ranges, "ranges")
+    counts = v.join(ranges, group_cols).select(
         *group_cols, _bin_of(F.col("_v"), F.col("lo"), F.col("hi"), F.col("width"), bins).alias("bin")
     ).groupBy(*group_cols, "bin").agg(F.count(F.lit(1)).alias("count"))
     grid = ranges.select(*group_cols, "lo", "hi", "width", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
@@ -111,9 +110,9 @@ def histogram(values: DataFrame, value_col: str, bins: int = BINS) -> DataFrame:
 def density(values: DataFrame, value_col: str, points: int = DENSITY_POINTS, bins: int = BINS) -> DataFrame:
     """Gaussian kernel density on ``points`` grid points, also scaled to histogram counts.
 
-    Bandwidth is the sample standard deviation times ``n^(-1/5)``.  Equal
-    values are collapsed first, so the work is distinct values times grid
-    points, summed with partial aggregation into ``points`` groups.
+    Bandwidth is the sample standard deviation times ``n^(-1/5)``.  One aggregate holds
+    the kernel sums of all grid points, so each task passes on a single row and values
+    are neither shuffled nor multiplied.
     """
     v = values.where(F.col(value_col).isNotNull()).select(F.col(value_col).alias("_v"))
     stats = v.agg(
@@ -128,17 +127,19 @@ def density(values: DataFrame, value_col: str, points: int = DENSITY_POINTS, bin
     h = float(stats["sd"]) * n ** (-1.0 / 5.0)
     step = (hi_v - lo_v) / (points - 1)
     norm = 1.0 / (n * h * math.sqrt(2.0 * math.pi))
-    distinct = v.groupBy("_v").agg(F.count(F.lit(1)).alias("_w"))
-    j = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
-    grid = distinct.select("_v", "_w", j).withColumn("x", F.lit(lo_v) + F.col("point").cast("double") * F.lit(step))
-    z = (F.col("x") - F.col("_v")) / F.lit(h)
-    summed = grid.groupBy("point", "x").agg(F.sum(F.col("_w") * F.exp(-F.lit(0.5) * z * z)).alias("_k"))
     scale = n * (hi_v - lo_v) / bins
-    return summed.select(
-        F.col("point").cast("int").alias("point"),
-        "x",
-        (F.col("_k") * F.lit(norm)).alias("density"),
-        (F.col("_k") * F.lit(norm * scale)).alias("scaled"),
+
+    def kernel(x: float) -> Column:
+        z = (F.lit(x) - F.col("_v")) / F.lit(h)
+        return F.sum(F.exp(F.lit(-0.5) * z * z))
+
+    xs = [lo_v + j * step for j in range(points)]
+    sums = v.agg(F.array(*[F.struct(F.lit(x).alias("x"), kernel(x).alias("k")) for x in xs]).alias("sums"))
+    return sums.select(F.posexplode("sums").alias("point", "s")).select(
+        "point",
+        "s.x",
+        (F.col("s.k") * F.lit(norm)).alias("density"),
+        (F.col("s.k") * F.lit(norm * scale)).alias("scaled"),
     )
 
 

@@ -10,11 +10,15 @@ numbering for that reason.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presswork.functions.probability import SCORED_ROWS_SQL, with_probability_columns
 from presswork.operators.ordering import sequence_numbers
+from presswork.session import stored
 
 VERDICT_CUT = 0.5
 
@@ -45,16 +49,16 @@ def _best(score: Column, carried: list[str]) -> Column:
     return F.min(F.when(score.isNotNull(), F.struct((-score).alias("neg"), *carried, score.alias("score"))))
 
 
-REPRESENTATIVE_TIES = ["issue", "pos", "scored_at", "date", "cleaned_paragraph"]
+REPRESENTATIVE_TIES = ["issue", "pos", "scored_at", "date"]
 
 
 def group_representative(scores: DataFrame, key: str = "series", cut: float = VERDICT_CUT) -> DataFrame:
     """Per group: verdict, mean ranking score and the paragraph that shows the verdict best.
 
-    The ranking score is ``p0`` in verdict-0 groups and ``p1`` in verdict-1
-    groups.  Both candidate representatives, both means and the verdict come
-    from a single aggregation, so no verdict needs to be joined back to the
-    rows first.
+    The ranking score is ``p0`` in verdict-0 groups and ``p1`` in verdict-1 groups; ties
+    go by issue, pos, scored_at, date and text.  Both candidates, both means and the
+    verdict come from a single aggregation over narrow rows.  Its winners, one per
+    group, then fetch their text; of winners that differ in the text alone the first stays.
     """
     p = with_probability_columns(scores)
     agg = p.groupBy(key).agg(
@@ -67,15 +71,24 @@ def group_representative(scores: DataFrame, key: str = "series", cut: float = VE
     verdict = verdict_of(F.col("mean_p0"), cut)
     chosen = F.when(verdict == 0, F.col("best0")).otherwise(F.col("best1"))
     mean_score = F.when(verdict == 0, F.col("mean_p0")).otherwise(F.col("mean_p1"))
-    return agg.select(
+    winners = stored(agg.select(key, verdict.alias("verdict"), mean_score.alias("mean_score"), chosen.alias("best")), "winners")
+    places = winners.select(F.col(key).alias("_key"), F.col("verdict").alias("_verdict"), F.col("best").alias("_best"))
+    own_score = F.when(F.col("_verdict") == 0, F.col("p0")).otherwise(F.col("p1"))
+    same = [F.col(c).eqNullSafe(F.col(f"_best.{c}")) for c in REPRESENTATIVE_TIES]
+    texts = (
+        p.join(places, reduce(and_, [F.col(key).eqNullSafe(F.col("_key")), *same, own_score == F.col("_best.score")]))
+        .groupBy("_key")
+        .agg(F.min(F.struct("cleaned_paragraph")).alias("_text"))
+    )
+    return winners.join(texts, F.col(key).eqNullSafe(F.col("_key")), "left").select(
         key,
-        verdict.alias("verdict"),
-        mean_score.alias("mean_score"),
-        chosen["issue"].alias("issue"),
-        chosen["pos"].alias("pos"),
-        chosen["date"].alias("date"),
-        chosen["cleaned_paragraph"].alias("cleaned_paragraph"),
-        chosen["score"].alias("score"),
+        "verdict",
+        "mean_score",
+        "best.issue",
+        "best.pos",
+        "best.date",
+        "_text.cleaned_paragraph",
+        "best.score",
     )
 
 

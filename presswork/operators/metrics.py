@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from presswork.functions.hashing import hash_side
 from presswork.functions.probability import SCORED_ROWS_SQL, with_probability_columns
 from presswork.operators.ordering import running_sums
+from presswork.session import stored
 
 CURVE_CLASSES = (0, 1)
 
@@ -88,8 +89,8 @@ def _one_vs_rest_counts(scores: DataFrame, classes=CURVE_CLASSES) -> DataFrame:
 
 def _curve_counts(scores: DataFrame, classes=CURVE_CLASSES) -> DataFrame:
     """Per class and distinct score: counts and running counts at or above it, with totals."""
-    counts = _one_vs_rest_counts(scores, classes)
-    cum = running_sums(counts, [F.col("score").desc()], ["pos", "neg"], group_cols=["class"])
+    counts = stored(_one_vs_rest_counts(scores, classes), "class-counts")
+    cum = running_sums(counts, "score", ["pos", "neg"], group_cols=["class"])
     totals = counts.groupBy("class").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     # One row per curve class.
     return cum.join(F.broadcast(totals), "class")
@@ -150,7 +151,7 @@ def _area_terms(p: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     counts = p.groupBy(*group_cols, F.col("p1").alias("score")).agg(
         F.count_if(positive).alias("pos"), F.count_if(~positive).alias("neg")
     )
-    cum = running_sums(counts, [F.col("score").desc()], ["pos", "neg"], group_cols=list(group_cols))
+    cum = running_sums(stored(counts, "score-counts"), "score", ["pos", "neg"], group_cols=list(group_cols))
     prev_pos = F.col("cum_pos") - F.col("pos")
     prev_all = prev_pos + F.col("cum_neg") - F.col("neg")
     precision = F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
@@ -279,15 +280,22 @@ def split_metric_report(
 def binned_auc(scores: DataFrame, num_bins: int = 1000) -> DataFrame:
     """Areas under ROC and PR from scores in bins, without sorting all of them.
 
-    Bins end at ``num_bins`` quantiles of the positives' scores and as many of the
+    Up to ``num_bins`` different scores have a bin each, which gives the exact areas.
+    Otherwise bins end at quantiles of the positives' scores and at as many of the
     negatives', so that none holds more than a small share of either, however few
     there are.  Returns one row; an area is NULL when its curve is undefined.
     """
     p = labelled_scores(scores).where(F.col("p1").isNotNull()).select("p1", "issue_label")
-    shares = [k / num_bins for k in range(num_bins + 1)]
-    sides = [p.where(side).approxQuantile("p1", shares, 0.1 / num_bins) for side in ("issue_label > 0.5", "issue_label <= 0.5")]
-    cuts = [float("-inf"), *sorted({c for side in sides for c in side}), float("inf")]
-    bins = Bucketizer(splits=cuts, inputCol="p1", outputCol="bin").transform(p)
+    few = p.select("p1").distinct().limit(num_bins + 1).count() <= num_bins
+    if few:
+        bins = p.withColumn("bin", F.col("p1"))
+    else:
+        # k cuts of each side make at most 2k + 1 bins.
+        k = (num_bins - 1) // 2
+        shares = [i / max(1, k - 1) for i in range(k)]
+        sides = [p.where(side).approxQuantile("p1", shares, 0.1 / num_bins) for side in ("issue_label > 0.5", "issue_label <= 0.5")]
+        cuts = [float("-inf"), *sorted({c for side in sides for c in side}), float("inf")]
+        bins = Bucketizer(splits=cuts, inputCol="p1", outputCol="bin").transform(p)
     terms = _area_terms(bins.select(F.col("bin").alias("p1"), "issue_label"))
     roc, pr = _area_columns(F.sum("pos"), F.sum("neg"), F.sum("roc"), F.sum("pr"))
     return terms.agg(roc.alias("auc_roc"), pr.alias("auc_pr"))

@@ -2,31 +2,25 @@
 
 A window without ``partitionBy`` (a global row index) or partitioned by a
 hot key (a publisher holding a large share of the rows) runs in a single
-task.  Both helpers here instead:
-
-1. range-partition the rows on ``(group, order)`` keys, so a hot group is
-   cut across many partitions, and sort within each partition;
-2. number rows, or sum values, inside each partition;
-3. add per-partition offsets computed from a small table with one row per
-   (partition, group) segment, joined back by broadcast.
-
-The partitioned rows are checkpointed into the shared checkpoint folder
-before step 3.  Offsets and rows then come from one materialised copy,
-whatever the sampling of range bounds or the task order on recomputation,
-and the lineage is cut so a lost executor does not replay the sort.
+task.  Both helpers here instead cut the rows into ranges, so that a hot
+group spreads over many tasks, number rows or sum values inside each range,
+and add offsets from a small stored table with one row per range and group.
+
+``sequence_numbers`` checkpoints the ranged rows into the shared folder first.
+Offsets and rows then come from one materialised copy, whatever the sampling
+of range bounds or the task order on recomputation, and a lost executor does
+not replay the sort.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from presswork.session import broadcast_if_small, checkpoint_base
+from presswork.session import checkpoint_base, stored
 
 _PID = "_pid"
 _MID = "_mid"
@@ -76,70 +70,33 @@ def sequence_numbers(
     segments = segments.select(
         _PID, *groups, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
     )
-    joined = tagged.join(broadcast_if_small(segments), [_PID, *groups], "inner")
+    joined = tagged.join(stored(segments, "segments"), [_PID, *groups], "inner")
     position = F.col("_before") + (F.col(_MID) - F.col("_first")) + F.lit(start)
     return joined.withColumn(name, position).drop(_PID, _MID, "_first", "_before")
 
 
-def _local_sums(group_cols: list[str], value_cols: list[str], out_cols: list[str]):
-    def run(batches):
-        carry: dict[tuple, np.ndarray] = {}
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(**{o: pd.Series(dtype="float64") for o in out_cols})
-                continue
-            values = pdf[value_cols].to_numpy(dtype="float64")
-            if group_cols:
-                keys = pd.Series(list(zip(*[pdf[c] for c in [_PID, *group_cols]])), dtype=object)
-                codes, uniques = pd.factorize(keys)
-            else:
-                codes = np.zeros(len(pdf), dtype=np.int64)
-                uniques = [(int(pdf[_PID].iloc[0]),)]
-            sums = pd.DataFrame(values).groupby(codes, sort=False).cumsum().to_numpy()
-            for code, key in enumerate(uniques):
-                key = tuple(key) if isinstance(key, tuple) else (key,)
-                mask = codes == code
-                if key in carry:
-                    sums[mask] += carry[key]
-                carry[key] = sums[mask][-1].copy()
-            out = pdf.copy()
-            for i, o in enumerate(out_cols):
-                out[o] = sums[:, i]
-            yield out
-
-    return run
-
-
 def running_sums(
     df: DataFrame,
-    order: Sequence[Column],
+    order: str,
     value_cols: Sequence[str],
     group_cols: Sequence[str] | None = None,
     prefix: str = "cum_",
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Inclusive running sums of ``value_cols`` in ``order``, per group.
+    """Inclusive running sums of ``value_cols`` by descending ``order``, per group.
 
-    Adds ``<prefix><value>`` double columns.  Meant for narrow inputs such as
-    per-score counts; the in-partition sums run in Arrow batches.  Group
-    keys must not be NULL.
+    Adds ``<prefix><value>`` double columns.  ``df`` should be a stored table of narrow
+    rows, such as counts per score: it is read for the range bounds, for the offsets
+    and for the sums.  ``order`` is a double column without NULL.
     """
-    groups = _group_cols(group_cols)
-    values = list(value_cols)
-    outs = [prefix + v for v in values]
-    checkpoint_base(df.sparkSession)
-    keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
-    ranged = _ranged(df, keys, num_partitions).withColumn(_PID, F.spark_partition_id())
-    schema = T.StructType(ranged.schema.fields + [T.StructField(o, T.DoubleType()) for o in outs])
-    local = ranged.mapInPandas(_local_sums(groups, values, outs), schema).checkpoint(eager=True)
-    totals = local.groupBy(_PID, *groups).agg(
-        *[F.sum(F.col(v).cast("double")).alias("_t" + o) for v, o in zip(values, outs)]
-    )
-    before = Window.partitionBy(*groups).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        _PID, *groups, *[F.coalesce(F.sum("_t" + o).over(before), F.lit(0.0)).alias("_o" + o) for o in outs]
-    )
-    joined = local.join(broadcast_if_small(offsets), [_PID, *groups], "inner")
-    return joined.withColumns({o: F.col(o) + F.col("_o" + o) for o in outs}).drop(
-        _PID, *["_o" + o for o in outs]
-    )
+    groups, n = _group_cols(group_cols), _partitions(df, num_partitions)
+    bounds = df.approxQuantile(order, [k / n for k in range(1, n)], 0.2 / n) if n > 1 else []
+    splits = [float("-inf"), *sorted({*bounds} or {0.0}), float("inf")]
+    ranged = Bucketizer(splits=splits, inputCol=order, outputCol="_range", handleInvalid="keep").transform(df)
+    before = Window.partitionBy(*groups).orderBy(F.col("_range").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_range", *groups).agg(*[F.sum(F.col(v).cast("double")).alias(v) for v in value_cols])
+    offsets = totals.select("_range", *groups, *[F.coalesce(F.sum(v).over(before), F.lit(0.0)).alias(f"_{v}") for v in value_cols])
+    inside = Window.partitionBy("_range", *groups).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    sums = ranged.withColumns({prefix + v: F.sum(F.col(v).cast("double")).over(inside) for v in value_cols})
+    joined = sums.join(stored(offsets, "offsets"), ["_range", *groups])
+    return joined.withColumns({prefix + v: F.col(prefix + v) + F.col(f"_{v}") for v in value_cols}).drop("_range", *[f"_{v}" for v in value_cols])

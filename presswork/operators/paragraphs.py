@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presswork.functions import text as tx
-from presswork.session import broadcast_if_small, work_dir
+from presswork.session import stored, work_dir
 
 # A stop list up to this size is inlined into the cleaning expression as a
 # hashed IN set; a larger one stays a DataFrame and is applied by a join.
@@ -74,11 +74,11 @@ def drop_stop_words_joined(df: DataFrame, text_col: str, stop_words: DataFrame,
     )
     words = _distinct_words(stop_words).select(F.col("word").alias("_chunk"))
     # Only stop words that occur in the text can remove a chunk.  Those are
-    # found on the distinct chunks (hot words collapse in each map task);
-    # when few enough, the anti-join broadcasts them and the chunk rows are
-    # not shuffled by chunk at all.
+    # found on the distinct chunks (hot words collapse in each map task) and
+    # stored, so Spark knows their size: while that is small, it broadcasts
+    # them and doesn't shuffle the chunk rows by chunk at all.
     present = chunks.select("_chunk").distinct().join(words, "_chunk", "left_semi")
-    kept = chunks.join(broadcast_if_small(present, MAX_STOP_WORDS), "_chunk", "left_anti")
+    kept = chunks.join(stored(present, "present-stop-words"), "_chunk", "left_anti")
     rebuilt = kept.groupBy("_row").agg(
         F.lower(
             F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("_i", "_chunk"))), lambda c: c["_chunk"]), " ")

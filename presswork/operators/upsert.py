@@ -10,101 +10,50 @@ in any sizes, and a replayed batch changes nothing.
 
 from __future__ import annotations
 
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presswork.session import stored
 from presswork.sources import schemas
+from presswork.sources.bucketed import BUCKETS, BucketedTable, newer
 
 KEY = ["issue", "pos"]
 COLUMNS = [f.name for f in schemas.PARAGRAPH_SCORES.fields]
 
 
+def precedence() -> Column:
+    """What decides between two rows of a key: the greater one stays."""
+    last = [c for c in COLUMNS if c not in ("scored_at", "model_version")]
+    return F.struct("scored_at", F.get("probability", 1).alias("p1"), "model_version", *last)
+
+
 def latest_per_key(rows: DataFrame) -> DataFrame:
     """One row per ``(issue, pos)``: the winner under the merge rule."""
-    rank = F.struct(
-        F.col("scored_at").alias("_at"),
-        F.get(F.col("probability"), 1).alias("_p1"),
-        F.col("model_version").alias("_mv"),
-        *[F.col(c).alias("_" + c) for c in COLUMNS if c not in ("scored_at", "model_version")],
-    )
-    best = rows.groupBy(*KEY).agg(F.max(rank).alias("_best"))
-    out = {
-        "scored_at": F.col("_best._at"),
-        "model_version": F.col("_best._mv"),
-    }
-    for c in COLUMNS:
-        if c not in out and c not in KEY:
-            out[c] = F.col("_best._" + c)
-    return best.select(*[F.col(c) if c in KEY else out[c].alias(c) for c in COLUMNS])
-
-
-def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The table after merging ``batch`` into ``current`` (None for an empty table)."""
-    incoming = batch.select(*COLUMNS)
-    combined = incoming if current is None else current.select(*COLUMNS).unionByName(incoming)
-    return latest_per_key(combined)
-
-
-class VersionedTable:
-    """A Parquet table stored as numbered, immutable versions under one folder.
-
-    Each merge writes ``v<number>`` beside the previous version and marks it
-    complete with Spark's ``_SUCCESS`` file; readers take the highest
-    complete version.  Writing version ``k`` from version ``k - 1`` is
-    deterministic, so re-running an interrupted or repeated step rewrites
-    the same content.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema=schemas.PARAGRAPH_SCORES):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-
-    def _path(self, version: int) -> str:
-        return f"{self.root}/v{version:012d}"
-
-    def versions(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            return []
-        found = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit():
-                done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(done):
-                    found.append(int(name[1:]))
-        return sorted(found)
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        vs = [v for v in self.versions() if before is None or v < before]
-        if not vs:
-            return None
-        return self.spark.read.schema(self.schema).parquet(self._path(vs[-1]))
-
-    def write_version(self, version: int, df: DataFrame) -> str:
-        path = self._path(version)
-        df.write.mode("overwrite").parquet(path)
-        return path
-
-    def merge_batch(self, batch: DataFrame, version: int | None = None) -> str:
-        """Merge ``batch`` into the latest version below ``version`` and store the result."""
-        if version is None:
-            existing = self.versions()
-            version = (existing[-1] + 1) if existing else 0
-        merged = merge(self.read(before=version), batch)
-        return self.write_version(version, merged)
+    best = rows.groupBy(*KEY).agg(F.max(precedence()).alias("best"))
+    return best.select(*[F.col(c) if c in KEY else F.col(f"best.{c}") for c in COLUMNS])
+
+
+def scores_table(spark: SparkSession, root: str, buckets: int = BUCKETS) -> BucketedTable:
+    """The current scores under ``root``, one row per ``(issue, pos)``."""
+    return BucketedTable(spark, root, schemas.PARAGRAPH_SCORES, KEY, buckets)
+
+
+def merge_scores(table: BucketedTable, batch: DataFrame) -> None:
+    """Merge ``batch`` into ``table``; folders without a row that changes are left alone."""
+    latest = latest_per_key(batch.select(*COLUMNS))
+    if not table.exists():
+        table.replace(latest)
+        return
+    incoming = stored(latest, "scores-incoming")
+    current = table.read(table.touched(incoming))
+    table.update(stored(newer(incoming, current, KEY, precedence()), "scores-changed"))
 
 
 def upsert_batches(spark: SparkSession, root: str, batches: list[DataFrame]) -> DataFrame:
-    """Merge ``batches`` in order into the table under ``root`` and return its latest version."""
-    table = VersionedTable(spark, root)
+    """Merge ``batches`` in order into the table under ``root`` and return it."""
+    table = scores_table(spark, root)
     for batch in batches:
-        table.merge_batch(batch)
+        merge_scores(table, batch)
     return table.read()
 
 

@@ -2,7 +2,8 @@
 
 The issue report writes the top-10 table, the indexed confident mistakes,
 the indexed per-issue votes, the vote summary and the class-0 probability
-histograms of the top 10 and of the mistakes.  The series report writes
+histograms of the top 10 and of the mistakes, all from confident rows that
+are stored once.  The series report writes
 one verdict-and-representative table and the per-series histograms.  Each
 job returns its main table; the side tables are written under ``out_dir``.
 """
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from presswork.operators import distributions as dist
 from presswork.operators import groups as grp
 from presswork.operators import reports as rep
+from presswork.session import stored
 from presswork.sources.csv import write_csv
 
 
@@ -29,11 +31,12 @@ class ReportParams:
 
 def issue_report(scores: DataFrame, out_dir: str, params: ReportParams = ReportParams()) -> DataFrame:
     spark = scores.sparkSession
-    top = rep.top_confident(scores, params.top_k, params.threshold)
+    sure = stored(rep.confident(scores, params.threshold), "confident")
+    top = rep.top_of(sure, params.top_k)
     top.write.mode("overwrite").parquet(f"{out_dir}/top_confident")
-    wrong = rep.mistakes(scores, params.threshold)
+    wrong = rep.mistakes_of(sure)
     wrong.write.mode("overwrite").parquet(f"{out_dir}/mistakes")
-    votes = rep.majority_vote(scores, params.threshold)
+    votes = rep.votes_of(sure)
     votes.write.mode("overwrite").parquet(f"{out_dir}/votes")
     stored_votes = spark.read.parquet(f"{out_dir}/votes")
     write_csv(rep.indexed_votes(stored_votes), f"{out_dir}/votes_indexed_csv")

@@ -1,4 +1,4 @@
-"""Session helpers: building a session, shared work folders, size-checked broadcasts.
+"""Session helpers: building a session, shared work folders, stored intermediates.
 
 Jobs that write tables place them under the cluster's shared checkpoint
 folder (``spark.checkpoint.dir``), the one location every executor can
@@ -12,10 +12,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a side table may hold and still be broadcast.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def build_session(
@@ -82,27 +78,24 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_base(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared folder and read it back.
 
-    A single small file is read as one split, which would run all per-row
-    work in one task.  Large inputs already have many splits and pass
-    through without a shuffle.
+    Later steps don't work it out again, a lost executor costs no earlier step, and
+    Spark knows its size in bytes, by which it chooses between the kinds of join.
     """
-    spark = df.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its row count.
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a plain scan that has fewer input files' splits than the cluster has cores.
 
-    Side tables such as labels or verdicts have one row per publisher; when
-    one is larger than ``max_rows`` it is left to a shuffle join, where
-    adaptive execution splits skewed keys.
+    A single small file is read as one split, which would run all per-row work in one
+    task.  Large inputs have many splits and pass through without a shuffle.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
     return df

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from presswork.operators import corpus as corp
 from presswork.operators import model as mdl
 from presswork.operators.paragraphs import clean_paragraphs
-from presswork.session import broadcast_if_small, spread
+from presswork.session import spread
 from presswork.sources import schemas
 from presswork.streaming import read_stream, run_available
 
@@ -29,7 +29,7 @@ def scored_stream(
     issues: DataFrame, labels: DataFrame, stop_words: list[str] | DataFrame, model: PipelineModel, year: int = 1869
 ) -> DataFrame:
     dated = corp.year_range(issues, year)
-    joined = dated.join(broadcast_if_small(labels.select("series")), "series", "inner")
+    joined = dated.join(labels.select("series"), "series", "inner")
     paragraphs = clean_paragraphs(joined, stop_words, keep=["series", "issue", "loaded_at"])
     return mdl.class_columns(model.transform(paragraphs)).select(*OUTPUT)
 

@@ -49,6 +49,6 @@ def test_global_numbering_and_running_sums(spark):
     expected = sorted(((r.k, r.v) for r in df.collect()), key=lambda t: (-t[0], t[1]))
     assert [(r.k, r.v) for r in numbered.orderBy("i").collect()] == expected
     assert [r.i for r in numbered.orderBy("i").collect()] == list(range(5000))
-    sums = running_sums(df, [F.col("v").asc()], ["v"], group_cols=["k"], num_partitions=6)
+    sums = running_sums(df.withColumn("at", F.col("v").cast("double")), "at", ["v"], group_cols=["k"], num_partitions=6)
     for r in sums.collect():
-        assert r.cum_v == sum(x for x in range(r.v + 1) if x % 13 == r.k)
+        assert r.cum_v == sum(x for x in range(r.v, 5000) if x % 13 == r.k)

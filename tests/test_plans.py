@@ -12,6 +12,8 @@ from __future__ import annotations
 import pytest
 
 from presswork import jobs
+from presswork.operators import groups
+from presswork.session import stored
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -67,6 +69,37 @@ def test_group_aggregates_combine_before_the_shuffle(spark, small_dir, name):
     assert "Exchange hashpartitioning" in plan
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_label_join_starts_no_job(spark, small_dir):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("planning", "planning")
+    jobs.labelled_corpus(spark, small_dir).explain()
+    started = tracker.getJobIdsForGroup("planning")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not list(started)
+
+
+@pytest.mark.parametrize("name", ["roc_curve", "pr_curve", "auc_roc", "metric_report", "binned_auc"])
+def test_curves_run_without_python(spark, small_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, small_dir))
+    assert not any(op in plan for op in PYTHON_OPERATORS)
+
+
+def test_density_shuffles_sums_only(spark, small_dir):
+    plan = _plan(jobs.score_density(spark, small_dir))
+    assert "Exchange SinglePartition" in plan and "hashpartitioning" not in plan and "Generate explode" not in plan
+
+
+def test_representatives_are_picked_without_their_text(spark, small_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(groups, "stored", lambda df, name: plans.append(_plan(df)) or stored(df, name))
+    jobs.group_representative(spark, small_dir)
+    assert len(plans) == 1 and "cleaned_paragraph" not in plans[0]
+
+
 def test_group_histograms_need_no_global_sort(spark, small_dir):
     plan = _final(jobs.group_histograms(spark, small_dir))
     assert "Exchange SinglePartition" not in plan

@@ -1,6 +1,6 @@
-"""Work folders live under the session's shared checkpoint folder; broadcasts are size-checked."""
+"""Work folders live under the session's shared checkpoint folder; stored sides have a known size."""
 
-from presswork.session import broadcast_if_small, checkpoint_base, work_dir
+from presswork.session import checkpoint_base, stored, work_dir
 
 
 def test_work_dirs_are_fresh_and_under_the_shared_folder(spark):
@@ -11,11 +11,7 @@ def test_work_dirs_are_fresh_and_under_the_shared_folder(spark):
     assert a != b and a.startswith(base + "/x-") and b.startswith(base + "/x-")
 
 
-def test_broadcast_only_below_the_row_bound(spark):
-    small = spark.range(10)
-    big = spark.range(10)
-    joined_small = spark.range(100).join(broadcast_if_small(small, max_rows=10), "id")
-    joined_big = spark.range(100).join(broadcast_if_small(big, max_rows=9), "id")
-    assert "ResolvedHint (strategy=broadcast)" in joined_small._jdf.queryExecution().analyzed().toString()
-    assert "strategy=broadcast" not in joined_big._jdf.queryExecution().analyzed().toString()
-    assert joined_small.count() == joined_big.count() == 10
+def test_stored_tables_let_spark_choose_the_join(spark):
+    sides = [spark.range(n).selectExpr("id", "sha2(string(id), 512) text") for n in (10, 200_000)]
+    plans = [spark.range(10**8).join(stored(side, "side"), "id")._jdf.queryExecution().sparkPlan().toString() for side in sides]
+    assert "BroadcastHashJoin" in plans[0] and "BroadcastHashJoin" not in plans[1]

@@ -3,6 +3,7 @@
 import json
 import os
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -10,7 +11,9 @@ from presswork import jobs
 from presswork.operators import reports as rep
 from presswork.operators import upsert as ups
 from presswork.operators.paragraphs import clean_paragraphs, stop_word_list
+from presswork.session import stored
 from presswork.sources import tables as tb
+from presswork.sources.bucketed import BucketedTable
 from presswork.streaming import clean as stream_clean
 from presswork.streaming import upsert as stream_upsert
 from presswork.streaming import votes as stream_votes
@@ -97,11 +100,37 @@ def test_upsert_stream_equals_batch_merge_and_replay_is_harmless(spark, small_di
     result = stream_upsert.run(spark, landing, out, max_files=1)
     batch = ups.latest_per_key(scores)
     assert _rows(result) == _rows(batch)
-    table = ups.VersionedTable(spark, f"{out}/current")
-    last = table.versions()[-1]
-    replay = stream_upsert._merge_into(table)
-    replay(scores, last)
-    assert _rows(table.read()) == _rows(batch)
+    table = ups.scores_table(spark, f"{out}/current")
+    before = _files(table.current)
+    ups.merge_scores(table, scores)
+    assert _rows(table.read()) == _rows(batch) and _files(table.current) == before
+
+
+def _files(folder):
+    return {(str(f.relative_to(folder)), f.stat().st_mtime_ns) for f in Path(folder.removeprefix("file:")).rglob("*/part-*")}
+
+
+def test_a_merge_rewrites_only_the_folders_it_changes(spark, small_dir, tmp_path):
+    scores = tb.read_paragraph_scores(spark, small_dir)
+    table = ups.scores_table(spark, str(tmp_path / "scores"))
+    ups.merge_scores(table, scores)
+    before = _files(table.current)
+    one = stored(scores.limit(1).withColumn("scored_at", F.timestamp_add("year", F.lit(5), "scored_at")), "one")
+    ups.merge_scores(table, one)
+    changed = _files(table.current) ^ before
+    assert len({name.split("/")[0] for name, _ in changed}) == 1
+    assert _rows(table.read()) == _rows(ups.latest_per_key(scores.unionByName(one)))
+
+
+def test_an_exchange_that_was_cut_short_is_finished(spark, tmp_path):
+    schema = spark.range(1).selectExpr("id", "'' text").schema
+    table = BucketedTable(spark, str(tmp_path / "t"), schema, ["id"], buckets=4)
+    table.replace(spark.range(100).selectExpr("id", "'old' text"))
+    table._exchange = lambda: None  # the driver is lost before the folders are exchanged
+    table.update(stored(spark.range(3).selectExpr("id", "'new' text"), "news"))
+    assert table.read().where("text = 'new'").count() == 0
+    again = BucketedTable(spark, str(tmp_path / "t"), schema, ["id"], buckets=4)
+    assert again.read().count() == 100 and again.read().where("text = 'new'").count() == 3
 
 
 def test_upsert_batches_in_any_order(spark, small_dir, tmp_path):

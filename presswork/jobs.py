@@ -21,9 +21,9 @@ from presswork.operators import groups as grp
 from presswork.operators import metrics as met
 from presswork.operators import paragraphs as par
 from presswork.operators import reports as rep
-from presswork.operators import terms
+from presswork.operators import sampling, similarity, terms
 from presswork.operators import upsert as ups
-from presswork.plans import archive, cross_validation
+from presswork.plans import archive, cross_validation, refresh, tuning
 from presswork.plans import dataset as ds
 from presswork.plans import end_to_end as e2e
 from presswork.plans import reports as report_jobs
@@ -216,9 +216,7 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    build = _build(spark, data_dir)
-    model_path = f"{build.root}/model"
-    trn.train_classifier(build, model_path)
+    build, model_path = _saved_model(spark, data_dir)
     loaded = trn.load_for_scoring(spark, model_path)
     scored = trn.scorestored(loaded, build.dataset(), ["series", "issue", "pos", "issue_label"])
     return stored(scored, "scores").select("series", "issue", "pos", "issue_label", "p0", "p1", "max_prob", "prediction")
@@ -246,11 +244,17 @@ def end_to_end_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A whole run in one folder; the directory goes through a CSV file, as publishers deliver it."""
+    directory = write_csv(tb.read_catalogue(spark, data_dir), work_dir(spark, "directory"))
+    return archive.archive_run(
+        spark, tb.read_issues(spark, data_dir), directory, tb.read_stop_words(spark, data_dir), work_dir(spark, "archive-run")
+    )
+
+
 def score_unseen_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Other years and unlabelled publishers, scored by the model of a finished run."""
-    build = _build(spark, data_dir)
-    model_path = f"{build.root}/model"
-    trn.train_classifier(build, model_path)
+    build, model_path = _saved_model(spark, data_dir)
     return archive.score_unseen(
         tb.read_issues(spark, data_dir), build.labels(), _stops(spark, data_dir), model_path, f"{build.root}/unseen"
     )
@@ -264,6 +268,45 @@ def party_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.party_terms(_labelled_paragraphs(spark, data_dir))
 
 
+def refresh_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's loads, one after another, into a table of current paragraphs."""
+    table, stops = refresh.paragraph_table(spark, work_dir(spark, "paragraphs")), _stops(spark, data_dir)
+    for load in refresh.loads_by_quarter(tb.read_issues(spark, data_dir)):
+        refresh.refresh(table, load, stops)
+    return refresh.current_paragraphs(table)
+
+
+def _saved_model(spark: SparkSession, data_dir: str) -> tuple[ds.DatasetBuild, str]:
+    """A dataset build, and the folder of the classifier trained on it."""
+    build = _build(spark, data_dir)
+    trn.train_classifier(build, f"{build.root}/model")
+    return build, f"{build.root}/model"
+
+
+def refresh_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's loads, one after another, scored by a saved model into current verdicts."""
+    build, model_path = _saved_model(spark, data_dir)
+    table, stops = refresh.paragraph_table(spark, f"{build.root}/current"), _stops(spark, data_dir)
+    model = trn.load_for_scoring(spark, model_path)
+    for load in refresh.loads_by_quarter(tb.read_issues(spark, data_dir)):
+        refresh.refresh_verdicts(table, load, stops, model, f"{build.root}/verdicts")
+    return spark.read.parquet(f"{build.root}/verdicts")
+
+
+def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tuning.tune_classifier(_labelled_paragraphs(spark, data_dir), work_dir(spark, "tuning"))
+
+
+def explain_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    build, model_path = _saved_model(spark, data_dir)
+    return terms.explain_verdicts(ds.kept(build.cleaned()), trn.load_for_scoring(spark, model_path))
+
+
+def similar_publishers(spark: SparkSession, data_dir: str) -> DataFrame:
+    year = par.clean_paragraphs(spread(corpus_by_year(spark, data_dir)), _stops(spark, data_dir), keep=["series"])
+    return similarity.similar_publishers(stored(year, "year-paragraphs"), tag_labels_unique(spark, data_dir))
+
+
 # Scoring-run reports
 
 
@@ -343,6 +386,10 @@ def series_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_jobs.series_report(_scores(spark, data_dir), work_dir(spark, "series-report"))
 
 
+def annotation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.annotation_sample(_scores(spark, data_dir))
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.compare_models(_scores(spark, data_dir))
 
@@ -451,9 +498,7 @@ def stream_issue_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_score_issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    build = _build(spark, data_dir)
-    model_path = f"{build.root}/model"
-    trn.train_classifier(build, model_path)
+    build, model_path = _saved_model(spark, data_dir)
     return stream_score.run(
         spark,
         tb.table_path(data_dir, "issues"),

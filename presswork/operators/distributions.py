@@ -129,17 +129,14 @@ def density(values: DataFrame, value_col: str, points: int = DENSITY_POINTS, bin
     norm = 1.0 / (n * h * math.sqrt(2.0 * math.pi))
     scale = n * (hi_v - lo_v) / bins
 
-    def kernel(x: float) -> Column:
-        z = (F.lit(x) - F.col("_v")) / F.lit(h)
-        return F.sum(F.exp(F.lit(-0.5) * z * z))
-
-    xs = [lo_v + j * step for j in range(points)]
-    sums = v.agg(F.array(*[F.struct(F.lit(x).alias("x"), kernel(x).alias("k")) for x in xs]).alias("sums"))
-    return sums.select(F.posexplode("sums").alias("point", "s")).select(
+    # As SQL text, hundreds of expressions are planned much faster than as columns.
+    kernels = [f"sum(exp(-0.5D * pow(({lo_v + j * step!r}D - _v) / {h!r}D, 2)))" for j in range(points)]
+    sums = v.selectExpr(f"array({', '.join(kernels)}) AS sums")
+    return sums.select(F.posexplode("sums").alias("point", "k")).select(
         "point",
-        "s.x",
-        (F.col("s.k") * F.lit(norm)).alias("density"),
-        (F.col("s.k") * F.lit(norm * scale)).alias("scaled"),
+        (F.lit(lo_v) + F.col("point") * F.lit(step)).alias("x"),
+        (F.col("k") * F.lit(norm)).alias("density"),
+        (F.col("k") * F.lit(norm * scale)).alias("scaled"),
     )
 
 

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presswork.functions.hashing import md5_unit
@@ -17,23 +16,27 @@ FOLDS = 5
 SCORED = ["series", "issue", "date", "pos", "issue_label", "cleaned_paragraph"]
 
 
+def fold_of(series: Column, folds: int = FOLDS, seed: int = 0) -> Column:
+    """A publisher's fold, from the hash that also splits train from test."""
+    return F.floor(md5_unit(F.concat(F.lit(f"{seed}:"), series)) * folds).cast("int")
+
+
 def held_out_scores(
     paragraphs: DataFrame, out_path: str, folds: int = FOLDS, seed: int = 0, params: mdl.ModelParams = mdl.ModelParams()
 ) -> DataFrame:
     """Class probabilities of every row of stored ``paragraphs``, by the model of the other folds.
 
-    A publisher's fold comes from the hash that also splits train from test.  Word
-    weights and classifier are fitted anew for each fold.  Where the other folds
+    Word weights and classifier are fitted anew for each fold.  Where the other folds
     lack one of the classes, ``probability`` is NULL.
     """
-    rows = paragraphs.withColumn("fold", F.floor(md5_unit(F.concat(F.lit(f"{seed}:"), "series")) * folds).cast("int"))
+    rows = paragraphs.withColumn("fold", fold_of(F.col("series"), folds, seed))
     for fold in range(folds):
         own, others = rows.where(F.col("fold") == fold), rows.where(F.col("fold") != fold)
         train = others.where(F.col(params.label_col).isin(*params.classes))
         if train.select(params.label_col).distinct().count() == len(params.classes):
             featuriser = feat.fit_featuriser(others)
             model = mdl.fit_classifier(featuriser.transform(train).select(params.features_col, params.label_col), params)
-            scored = model.transform(featuriser.transform(own)).withColumn("probability", vector_to_array("probability"))
+            scored = mdl.with_probability_array(model.transform(featuriser.transform(own)))
         else:
             scored = own.withColumn("probability", F.lit(None).cast("array<double>"))
         scored.select(*SCORED, "probability").write.mode("overwrite").parquet(f"{out_path}/fold={fold}")

@@ -19,7 +19,6 @@ from presswork.llm import (
     language,
     licenses,
     line_quality,
-    manifest,
     mixing,
     near_dedup,
     packing,
@@ -133,18 +132,3 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster of every embedding after three exact rounds, with the inertia of clusters and of all."""
     return clustering.with_inertia(*clustering.cluster_vectors(read(spark, data_dir, "embeddings")))
-
-
-def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Digest and proof of every document, tried on a copy whose line breaks are partly lost.
-
-    The copy lacks the line breaks of documents whose id has an even CRC-32; the
-    manifest must reject those that had any, and no others.
-    """
-    lost = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
-    copy = F.when(lost, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
-    rows = manifest.build_manifest(read(spark, data_dir, "documents"), copy)
-    back = manifest.folded(F.col("current_leaf"), F.col("path"))
-    return rows.select(
-        "doc_id", "leaf", "subroot", "root", manifest.proof_digest().alias("proof_sha256"), back.alias("folded_root"), manifest.verified().alias("verified")
-    )

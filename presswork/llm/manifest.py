@@ -117,11 +117,6 @@ def descended(tiers: list[DataFrame], tops: DataFrame, depth: int) -> DataFrame:
     return above
 
 
-def folded(start: Column, path: Column) -> Column:
-    """The root that ``start`` leads to along ``path``."""
-    return F.aggregate(path, start, lambda h, level: F.sha2(F.concat(level["before"], h, level["after"]), 256))
-
-
 def build_manifest(
     docs: DataFrame, current: Column | None = None, columns: tuple[str, ...] = COLUMNS, fan: int = FAN, depth: int = DEPTH
 ) -> DataFrame:
@@ -130,9 +125,8 @@ def build_manifest(
     ``columns`` enter the digest of a row, the leaf.  Leaves of a source ascend by
     doc_id (NULL first, then by digest); every ``fan`` neighbours make a parent, up to
     the source's ``subroot``, and these, by source, make the ``root``.  ``path`` holds
-    the digests before and after the row's node at each level.  ``current`` is a text
-    to check in place of the stored one: :func:`verified` tells whether it is the same.
-    Repeated rows each get their row.  Other columns are ignored.  No rows give no rows.
+    the digests before and after the row's node at each level.  ``current_leaf`` has the
+    text ``current`` in place of the stored one, if there is one to check.  Repeated rows each get their row.  Other columns are ignored.  No rows give no rows.
     """
 
     def digest(text: Column) -> Column:
@@ -152,11 +146,14 @@ def build_manifest(
     )
 
 
-def proof_digest() -> Column:
-    """SHA-256 of all siblings on the path, in order."""
-    return F.sha2(F.array_join(F.transform("path", lambda level: F.concat(level["before"], level["after"])), ""), 256)
-
+def check_copy(docs: DataFrame, received: str) -> DataFrame:
+    """Whether the texts in column ``received`` of ``docs`` are those of its manifest, row by row.
 
-def verified() -> Column:
-    """True where the row, as it is now, still leads to the root."""
-    return folded(F.col("current_leaf"), F.col("path")) == F.col("root")
+    Columns: doc_id, leaf, subroot, root, proof_sha256 (all siblings of the path, in
+    order), folded_root (where the received text leads to along it) and verified.
+    """
+    siblings = F.array_join(F.transform("path", lambda level: F.concat(level["before"], level["after"])), "")
+    back = F.aggregate("path", F.col("current_leaf"), lambda h, level: F.sha2(F.concat(level["before"], h, level["after"]), 256))
+    return build_manifest(docs, F.col(received)).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), back.alias("folded_root"), (back == F.col("root")).alias("verified")
+    )

@@ -5,7 +5,8 @@ one window.  Documents are scanned in two steps.  Any occurrence of a window of
 words holds a whole run of g = (L + 1) // 2 words that starts at a multiple of
 L - g + 1, so the first step looks up only those sampled runs in a broadcast set of
 hashes.  Documents with a match go on to the second step, which compares every
-window of theirs with the benchmark's, word for word.
+window of theirs with the benchmark's, word for word.  It takes them in pieces, so that
+memory is bounded however long a text is.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 
 from presswork.llm.tables import NOT_WORD, normalised_words, small, written
 
+# Words of a document whose windows are written out at once.
+PIECE_WORDS = 10_000
+
 
 def _on_words(text: str, build) -> Column:
     """``build`` of the word array of ``text``, which is split once."""
@@ -71,22 +75,39 @@ def scan_documents(docs: DataFrame, items: DataFrame, n: int = 13) -> DataFrame:
     wanted = small(written(wanted.distinct(), "benchmark-runs"))
     suspects = scanned.select("row_key", F.explode("runs").alias("run")).join(wanted, "run", "left_semi").select("row_key").distinct()
 
-    def whole(words: Column) -> Column:
-        pair = lambda at, length: lambda start, run: F.struct(start.alias("start"), F.lit(length).alias("length"), F.array_join(run, " ").alias("gram"))
-        return F.concat(*[_runs(words, length, 1, pair(None, length)) for length in lengths])
+    margin = n - 1
 
-    found = (
+    def pieces(words: Column) -> Column:
+        """Runs of words with those beside them that a window may take in."""
+
+        def piece(k: Column) -> Column:
+            first = k * PIECE_WORDS
+            begin = F.greatest(first - margin, F.lit(0))
+            return F.struct(first.alias("first"), begin.alias("begin"), F.slice(words, begin + 1, first - begin + PIECE_WORDS + margin).alias("words"))
+
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(words) - 1) / PIECE_WORDS).cast("int")), piece)
+
+    def window(length: int):
+        return lambda start, run: F.struct(start.alias("start"), F.lit(length).alias("length"), F.array_join(run, " ").alias("gram"))
+
+    cut = (
         docs.select(key, "text")
         .join(written(suspects, "suspects"), "row_key", "left_semi")
         .dropDuplicates(["row_key"])
-        .select("row_key", F.explode(_on_words("text", whole)).alias("w"))
-        .select("row_key", "w.*")
+        .select("row_key", F.inline(_on_words("text", pieces)))
+    )
+    at = F.col("begin") + F.col("start") - 1
+    spans = F.flatten(F.transform("spans", lambda s: F.sequence(s["at"], s["at"] + s["length"] - 1)))
+    own = F.filter(spans, lambda i: (i >= F.col("first")) & (i < F.col("first") + PIECE_WORDS))
+    found = (
+        cut.select("row_key", "first", "begin", F.inline(F.concat(*[_runs(F.col("words"), length, 1, window(length)) for length in lengths])))
         .join(small(windows), ["length", "gram"])
+        .groupBy("row_key", "first")
+        .agg(F.collect_set(F.struct(at.alias("at"), "length")).alias("spans"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
+        .select("row_key", "items", F.array_distinct(own).alias("hits"))
         .groupBy("row_key")
-        .agg(F.collect_set(F.struct("start", "length")).alias("spans"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
+        .agg(F.array_sort(F.flatten(F.collect_list("hits"))).alias("hits"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
     )
-    inside = F.transform("spans", lambda s: F.sequence(s["start"] - 1, s["start"] + s["length"] - 2))
-    found = found.select("row_key", F.array_sort(F.array_distinct(F.flatten(inside))).alias("hits"), "items")
     return scanned.drop("runs").join(found, "row_key", "left").select(
         "doc_id",
         "row_key",

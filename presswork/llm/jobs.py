@@ -28,6 +28,7 @@ from presswork.llm import (
     url_filters,
 )
 from presswork.llm.tables import word_count, written
+from presswork.session import work_dir
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -51,21 +52,27 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a weighted mix of all sources takes from every document."""
-    docs = read(spark, data_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    mixed = mixing.mix_sources(written(docs, "document-sizes"))
+    docs = read(spark, data_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("words"))
+    mixed = mixing.mix_sources(written(docs, "document-sizes"), F.col("words"))
     return mixed.select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies", "source"
+        "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies", "row.source"
     )
 
 
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shard and shuffled place of every document."""
-    text = F.coalesce("text", F.lit(""))
-    docs = read(spark, data_dir, "documents").select(
-        "doc_id", sharding.record_bytes(F.col("text")).alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32")
-    )
-    return sharding.shard_records(docs).select(
-        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
+    """Shard and shuffled place of every document, read from the written shards."""
+    docs = read(spark, data_dir, "documents")
+    sharded = sharding.shard_records(docs, sharding.record_bytes(F.col("text")))
+    stored = sharding.write_shards(sharded, work_dir(spark, "training-shards"))
+    text = F.coalesce("row.text", F.lit(""))
+    return stored.select(
+        "row.doc_id",
+        sharding.record_bytes(text).alias("size"),
+        F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        "grown_shard",
     )
 
 

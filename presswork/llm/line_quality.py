@@ -9,6 +9,7 @@ score of the document.  Training lines carry the label of their document.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,9 +21,10 @@ from pyspark.sql import functions as F
 from presswork.llm.tables import sampled
 from presswork.llm.words import BYTES, DIGIT, HIGH, LOWER, UPPER, Lines, Words, chunks, repeat_cover
 
-# Bounds of the training sample: labelled documents, and lines taken from each.
+# Bounds of the training sample: labelled documents, and neighbouring lines of each.
+# Their features take up to 80 MB.
 TRAINING_DOCS = 6_000
-TRAINING_LINES = 200
+TRAINING_LINES = 64
 STEPS = 300
 RATE = 0.05
 PENALTY = 1e-4
@@ -120,15 +122,19 @@ def _features_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, data, offsets in chunks(batch, "text"):
             features, lines = line_features(data, offsets)
-            rows = [features[a : min(b, a + TRAINING_LINES)].tobytes() for a, b in zip(lines.first[:-1].tolist(), lines.first[1:].tolist(), strict=True)]
+            rows = []
+            for k, (first, end) in enumerate(zip(lines.first[:-1].tolist(), lines.first[1:].tolist(), strict=True)):
+                room = max(0, end - first - TRAINING_LINES)
+                start = first + zlib.crc32(data[offsets[k] : offsets[k + 1]]) % (room + 1)
+                rows.append(features[start : min(end, start + TRAINING_LINES)].tobytes())
             yield pa.RecordBatch.from_arrays([part.column("label").cast(pa.int32()), pa.array(rows, pa.binary())], ["label", "features"])
 
 
 def train(docs: DataFrame, labels: DataFrame) -> LineModel:
     """Fit the field to a sample of ``docs`` (doc_id, text) with ``labels`` (doc_id, label 0 or 1).
 
-    At most about ``TRAINING_DOCS`` documents, chosen by a hash of their id, and the
-    first ``TRAINING_LINES`` lines of each are used.  Without labels all scores are 0.5.
+    At most about ``TRAINING_DOCS`` documents, chosen by a hash of their id, are used, and
+    of each a run of ``TRAINING_LINES`` lines, anywhere by a hash of the text.  Without labels all scores are 0.5.
     """
     chosen = sampled(labels.filter("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label")), TRAINING_DOCS)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])

@@ -9,7 +9,7 @@ budget to the token.  Documents of a length are then picked in seeded order.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -94,12 +94,16 @@ def fit_source(counts: pd.DataFrame) -> pd.DataFrame:
         extra = [k * budget // total if size else 0 for size, k in zip(sizes, n, strict=True)]
         left = budget - sum(a * b for a, b in zip(sizes, extra, strict=True))
         for i, size in enumerate(sizes):
-            if left > EXACT_BUDGET and 0 < size <= EXACT_BUDGET:
-                more = min(n[i] - extra[i], -((EXACT_BUDGET - left) // size))
+            if left > EXACT_BUDGET and size:
+                # Documents longer than the budget must not go beyond what is left.
+                more = min(n[i] - extra[i], -((EXACT_BUDGET - left) // size) if size <= EXACT_BUDGET else left // size)
                 extra[i] += more
                 left -= more * size
+        # If only longer documents remain, their lengths are measured in larger units.
+        unit = max(1, -(-left // EXACT_BUDGET))
         usable = [i for i, size in enumerate(sizes) if 0 < size <= 2 * left and n[i] > extra[i]]
-        for i, more in zip(usable, nearest_sum([sizes[i] for i in usable], [n[i] - extra[i] for i in usable], left), strict=True):
+        chosen = nearest_sum([max(1, round(sizes[i] / unit)) for i in usable], [n[i] - extra[i] for i in usable], left // unit)
+        for i, more in zip(usable, chosen, strict=True):
             extra[i] += more
         counts["rounds"], counts["extra"] = rounds, extra
     return counts[["source", "size", "source_size", "target", "n", "rounds", "extra"]]
@@ -107,61 +111,48 @@ def fit_source(counts: pd.DataFrame) -> pd.DataFrame:
 
 def mix_sources(
     docs: DataFrame,
-    size: str = "size",
+    size: Column,
     weights=WEIGHTS,
     max_repeats: int = MAX_REPEATS,
     seed: int = 29,
     ranked_rows: int = RANKED_ROWS,
 ) -> DataFrame:
-    """All columns of ``docs`` plus ``source_size``, ``target`` and ``copies``.
+    """``row`` (all columns of a row of ``docs``), ``size``, ``source_size``, ``target`` and ``copies``.
 
-    ``size`` names a column with the tokens of each row (NULL counts as 0).
-    ``copies``, from 0 to ``max_repeats``, says how often the mix takes the row.
-    Rows without tokens are taken as often as the source has whole rounds.  The
-    same rows give the same mix.  Rows equal in id and content are taken apart.
+    ``size`` gives the tokens of each row (NULL counts as 0).  ``copies``, from 0 to
+    ``max_repeats``, says how often the mix takes the row.  Rows without tokens are taken
+    as often as the source has whole rounds.  The same rows give the same mix.  Rows
+    equal in id and content are taken apart.
     """
-    tokens = F.coalesce(F.col(size), F.lit(0)).cast("long")
-    counts = written(docs.groupBy("source", tokens.alias("size")).agg(F.count("*").alias("n")), "length-counts")
+    draw = F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), F.lit(seed)), 11) / float(1 << 53)
+    rows = docs.select(F.struct("*").alias("row"), "source", "doc_id", F.coalesce(size, F.lit(0)).cast("long").alias("size"), draw.alias("draw"))
+    counts = written(rows.groupBy("source", "size").agg(F.count("*").alias("n")), "length-counts")
     totals = counts.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
     targets = source_targets(totals, weights, max_repeats)
     plan = counts.join(targets, counts["source"].eqNullSafe(targets["source"])).drop(targets["source"])
     plan = plan.groupBy("source").applyInPandas(
         fit_source, "source string, size long, source_size long, target double, n long, rounds int, extra long"
     )
-    plan = written(plan, "length-plan").select(
-        F.struct("source_size", "target", "n", "rounds", "extra").alias("_plan"),
-        F.col("source").alias("_source"),
-        F.col("size").alias("_size"),
-    )
-    draw = F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), F.lit(seed)), 11) / float(1 << 53)
+    plan = written(plan, "length-plan").withColumnsRenamed({"source": "planned_source", "size": "planned_size"})
     joined = (
-        docs.withColumn("_tokens", tokens)
-        .join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_tokens") == F.col("_size")))
-        .drop("_source", "_tokens")
-        .withColumn("_draw", draw)
-        .withColumn("_part", F.floor(F.col("_draw") * F.ceil(F.col("_plan.n") / ranked_rows)))
+        rows.join(plan, F.col("source").eqNullSafe(F.col("planned_source")) & (F.col("size") == F.col("planned_size")))
+        .drop("planned_source", "planned_size")
+        .withColumn("part", F.floor(F.col("draw") * F.ceil(F.col("n") / ranked_rows)))
     )
     # A length that very many documents share is ranked in parts by ranges of the
     # draw.  There is a row here for every ``ranked_rows`` documents at most.
-    group = ["source", "_size"]
-    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    group = ["source", "size"]
+    at = F.struct(F.coalesce("source", F.lit("")), F.col("source").isNull(), "size", "part").alias("at")
+    earlier = Window.partitionBy(*group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (
-        joined.filter(F.col("_plan.n") > ranked_rows)
-        .groupBy(*group, "_part")
-        .agg(F.count("*").alias("_n"))
-        .select(
-            F.struct(F.coalesce("source", F.lit("")), F.col("source").isNull(), "_size", "_part").alias("_at"),
-            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
-        )
-    )
-    rank = F.row_number().over(Window.partitionBy(*group, "_part").orderBy("_draw", "doc_id"))
-    ranked = joined.withColumn("_rank", rank).withColumn(
-        "_at", F.struct(F.coalesce("source", F.lit("")), F.col("source").isNull(), "_size", "_part")
+        joined.filter(F.col("n") > ranked_rows)
+        .groupBy(*group, "part")
+        .agg(F.count("*").alias("own"))
+        .select(at, F.coalesce(F.sum("own").over(earlier), F.lit(0)).alias("before"))
     )
-    taken = F.col("_rank") + F.coalesce("_before", F.lit(0)) <= F.col("_plan.extra")
-    return ranked.join(F.broadcast(parts), "_at", "left").select(
-        *[F.col(f"`{c}`") for c in docs.columns if c not in ("source_size", "target", "copies")],
-        "_plan.source_size",
-        "_plan.target",
-        (F.col("_plan.rounds") + taken.cast("int")).alias("copies"),
+    rank = F.row_number().over(Window.partitionBy(*group, "part").orderBy("draw", "doc_id"))
+    ranked = joined.select("row", "size", "source_size", "target", "rounds", "extra", rank.alias("rank"), at)
+    taken = F.col("rank") + F.coalesce("before", F.lit(0)) <= F.col("extra")
+    return ranked.join(F.broadcast(parts), "at", "left").select(
+        "row", "size", "source_size", "target", (F.col("rounds") + taken.cast("int")).alias("copies")
     )

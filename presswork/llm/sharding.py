@@ -28,20 +28,18 @@ def record_bytes(text: Column) -> Column:
     return (F.octet_length(F.coalesce(text, F.lit(""))) + 8).cast("long")
 
 
-def shard_records(
-    docs: DataFrame, size: str = "size", shards: int = 24, seed: int = 17, bucket_bytes: int = BUCKET_BYTES
-) -> DataFrame:
-    """All columns of ``docs`` plus ``shard``, ``slot`` and ``grown_shard``.
-
-    ``size`` names a column with the bytes of each row.  ``slot`` numbers the rows
-    of a shard from 0 without gaps in shuffled order; ``grown_shard`` is the shard
-    among one more.  Rows without ``doc_id`` are dealt by all their other hashable
-    columns.  Equal input gives equal output, whatever its partitions.  No rows
-    give no rows.
+def shard_records(docs: DataFrame, size: Column, shards: int = 24, seed: int = 17, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    """``row`` (all columns of a row of ``docs``), ``shard``, ``slot`` and ``grown_shard``.
+
+    ``size`` gives the bytes of each row.  ``slot`` numbers the rows of a shard from 0
+    without gaps in shuffled order; ``grown_shard`` is the shard among one more.  Ids
+    may be of any type; rows without ``doc_id`` are dealt by all their other hashable
+    columns.  Equal input gives equal output, whatever its partitions.  No rows give
+    no rows.
     """
     plain = [F.col(f"`{f.name}`") for f in docs.schema if f.dataType.typeName() not in ("map", "variant")]
     content = F.xxhash64(*plain)
-    key = F.coalesce(F.col("doc_id").cast("long"), content)
+    key = F.when(F.col("doc_id").isNull(), content).otherwise(F.xxhash64("doc_id"))
     total = docs.agg(F.sum(size)).first()[0] or 0
     per_shard = max(1, math.ceil(total / shards / bucket_bytes))
     dealt = docs.select(
@@ -58,20 +56,20 @@ def shard_records(
     def by_content(a: Column, b: Column) -> Column:
         return F.when(a["content"] < b["content"], -1).when(a["content"] > b["content"], 1).otherwise(0)
 
+    # A task draws its random numbers for one bucket after another, so these are sorted.
     mixed = (
         dealt.repartition(shards * per_shard, "shard", "bucket")
         .groupBy("shard", "bucket")
         .agg(F.collect_list(F.struct("content", "grown_shard", "row")).alias("rows"))
+        .sortWithinPartitions("shard", "bucket")
         .select("shard", "bucket", F.posexplode(F.shuffle(F.array_sort("rows", by_content), F.lit(seed))).alias("place", "one"))
     )
-    return mixed.join(offsets, ["shard", "bucket"]).select(
-        *[F.col("one.row")[name].alias(name) for name in docs.columns if name not in ("shard", "slot", "grown_shard")],
-        "shard",
-        (F.col("offset") + F.col("place")).cast("long").alias("slot"),
-        F.col("one.grown_shard").alias("grown_shard"),
+    return mixed.join(F.broadcast(offsets), ["shard", "bucket"]).select(  # a row for each 16 MB of text
+        "one.row", "shard", (F.col("offset") + F.col("place")).cast("long").alias("slot"), "one.grown_shard"
     )
 
 
-def write_shards(sharded: DataFrame, path: str, shards: int) -> None:
-    """Write one folder ``shard=N`` per shard, rows within files in slot order."""
-    sharded.repartition(shards, "shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+def write_shards(sharded: DataFrame, path: str) -> DataFrame:
+    """Write a folder ``shard=N`` per shard, in which every bucket is a file by a task of its own; returns the table."""
+    sharded.sortWithinPartitions("shard", "slot").write.option("compression", "zstd").partitionBy("shard").parquet(path)
+    return sharded.sparkSession.read.schema(sharded.schema).parquet(path)

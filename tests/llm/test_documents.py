@@ -3,9 +3,12 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from presswork.llm import decontamination, language, licenses, line_quality, mixing, near_dedup, quality_rules, sharding, substring_dedup
 
@@ -217,22 +220,57 @@ def test_benchmark_windows_are_found(spark, docs, rows, nothing):
     assert decontamination.scan_documents(docs, items.limit(0)).count() == len(rows)
 
 
+def test_hits_cross_the_pieces_of_a_long_text(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "PIECE_WORDS", 10)
+    rng = random.Random(2)
+    words = [f"w{rng.randrange(9)}" for _ in range(400)]
+    passages = [words[at : at + length] for at, length in ((0, 13), (5, 20), (95, 14), (387, 13), (200, 3))]
+    items = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(passages)], "item_id long, text string")
+    found = decontamination.scan_documents(spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string"), items).first()
+    windows = {tuple(p[k : k + 13]) for p in passages for k in range(max(1, len(p) - 12))}
+    hit = {i for w in windows for at in range(len(words)) if tuple(words[at : at + len(w)]) == w for i in range(at, at + len(w))}
+    assert found.hits == sorted(hit) and sorted(found["items"]) == [0, 1, 2, 3, 4]
+
+
 def test_mix_reaches_its_targets(spark):
     rng = random.Random(6)
     texts = [(i, f"s{i % 4}" if i % 4 else None, rng.randrange(1, 200)) for i in range(800)] + [(900, "s1", None), (901, "s1", 0)]
-    mixed = mixing.mix_sources(spark.createDataFrame(texts, "doc_id long, source string, size long")).collect()
-    assert len(mixed) == len(texts)
-    for source in {r.source for r in mixed}:
-        own = [r for r in mixed if r.source == source]
+    docs = spark.createDataFrame(texts, "doc_id long, source string, target long")
+    mixed = mixing.mix_sources(docs, F.col("target")).collect()
+    assert sorted((tuple(r.row) for r in mixed), key=repr) == sorted(texts, key=repr)
+    for source in {r.row.source for r in mixed}:
+        own = [r for r in mixed if r.row.source == source]
         taken = sum((r["size"] or 0) * r.copies for r in own)
         assert abs(taken - own[0].target) <= 1 and max(r.copies for r in own) <= 3
 
 
 def test_shards_are_gapless_and_grow_in_place(docs, rows, nothing):
-    dealt = sharding.shard_records(docs.withColumn("size", sharding.record_bytes(docs["text"])), shards=4, bucket_bytes=1000).collect()
-    assert len(dealt) == len(rows)
+    size = sharding.record_bytes(F.col("text"))
+    dealt = sharding.shard_records(docs, size, shards=4, bucket_bytes=1000).collect()
+    assert sorted((tuple(r.row) for r in dealt), key=repr) == sorted(rows, key=repr)
     for shard in range(4):
         slots = sorted(r.slot for r in dealt if r.shard == shard)
         assert slots == list(range(len(slots)))
     assert all(r.grown_shard in (r.shard, 4) for r in dealt)
-    assert sharding.shard_records(nothing.withColumn("size", sharding.record_bytes(nothing["text"]))).count() == 0
+    again = sharding.shard_records(docs.repartition(7, "text"), size, shards=4, bucket_bytes=1000).collect()
+    assert sorted(map(repr, again)) == sorted(map(repr, dealt))
+    assert sharding.shard_records(nothing, size).count() == 0
+
+
+def test_written_shards_hold_every_row_under_text_ids(spark, docs, rows, tmp_path):
+    named = docs.withColumn("doc_id", F.concat(F.lit("doc "), "doc_id"))
+    stored = sharding.write_shards(sharding.shard_records(named, F.length("text"), shards=3), str(tmp_path / "shards"))
+    assert stored.count() == len(rows) and stored.select("shard", "slot").distinct().count() == len(rows)
+    assert {f.name for f in (tmp_path / "shards").glob("shard=*")} == {"shard=0", "shard=1", "shard=2"}
+
+
+def test_budgets_of_very_long_documents_fit_in_memory():
+    sizes = [70_000 + 937 * k for k in range(2000)]
+    total = sum(sizes)
+    counts = pd.DataFrame({"source": "books", "size": sizes, "source_size": total, "target": 0.37 * total, "n": 1})
+    tracemalloc.start()
+    taken = mixing.fit_source(counts)
+    assert tracemalloc.get_traced_memory()[1] < 300e6
+    tracemalloc.stop()
+    words = sum(taken["size"] * (taken["rounds"] * taken["n"] + taken["extra"]))
+    assert abs(words - 0.37 * total) < 1e-4 * total

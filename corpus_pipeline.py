@@ -1,7 +1,9 @@
 """Training corpus from raw documents: filter, deduplicate, decontaminate, mix, shard.
 
 Each stage takes ``(spark, docs, data_dir)`` and returns the documents it keeps, all
-columns included.  ``run`` writes every stage's documents as Parquet in the shared
+columns included and unchanged, whatever their names.  A NULL text counts as an empty
+one, repeated rows are judged apart (but near-duplicate removal keeps one of them), and
+no documents give none.  ``run`` writes every stage's documents as Parquet in the shared
 folder and reads them again for the next one.
 """
 
@@ -31,14 +33,25 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document as often as the weighted mix of sources takes it."""
-    mixed = mixing.mix_sources(docs.withColumn("_words", word_count(F.col("text"))), size="_words")
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(docs.columns)
+    """Every document as often as the weighted mix of sources takes it; those without words as often as their source's whole rounds."""
+    mixed = mixing.mix_sources(docs, word_count(F.col("text")))
+    return mixed.select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row")).select("row.*")
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document with its training shard and its place there."""
-    return sharding.shard_records(docs.withColumn("_bytes", sharding.record_bytes(F.col("text"))), size="_bytes").drop("_bytes", "grown_shard")
+    """Every document with its training ``shard`` and its ``slot`` there.
+
+    If the documents have columns of these names, the new ones end in ``_``.
+    """
+    sharded = sharding.shard_records(docs, sharding.record_bytes(F.col("text")))
+    return sharded.select("row.*", *[F.col(name).alias(free_name(name, docs.columns)) for name in ("shard", "slot")])
+
+
+def free_name(name: str, taken: list[str]) -> str:
+    """``name``, with as many ``_`` at its end as make it differ from all ``taken``, in any case."""
+    while name.lower() in {other.lower() for other in taken}:
+        name += "_"
+    return name
 
 
 STAGES = [

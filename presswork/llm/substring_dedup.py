@@ -1,13 +1,13 @@
 """Remove passages that an earlier document has already.
 
-A passage is a window of ``window`` consecutive words.  Windows are found by
-doubling: runs of half a window that more than one document holds are extended to
-whole windows, and only those that repeat again count.  All other runs are dropped
-before anything else is kept of them.
-
-Not every run needs a row.  Each window is represented by the run with the least
-hash among those inside it, a choice that depends on the window's words alone, so
-equal windows meet at equal runs.  Neighbouring windows with the same run form a
+A passage is a window of ``window`` consecutive words.  Windows are found by doubling,
+level by level: short runs that more than one document holds are extended to twice
+their length, those of them that repeat again are doubled in turn, and so on up to
+whole windows.  All other runs are dropped before anything else is kept of them.
+
+Not every run needs a row.  On each level, a window is represented by the run with the
+least hash among those inside it, a choice that depends on the window's words alone, so
+equal windows meet at equal runs.  Neighbouring windows with the same runs form a
 span.  A span that an earlier document holds word for word is removed as it is;
 where a repeated run stands in different surroundings, the spans' single windows
 are compared, each identified by the hashes of its two halves.
@@ -27,6 +27,16 @@ from presswork.llm.tables import written
 from presswork.llm.words import U64, Words, chunks, spread_docs
 
 KEYS = ["doc_id", "text_key"]
+# Shorter runs are too common to rule anything out.
+LEAST_RUN = 12
+
+
+def run_lengths(window: int) -> list[int]:
+    """Words of the runs on each level below ``window``, shortest first."""
+    lengths = [(window + 1) // 2]
+    while (lengths[0] + 1) // 2 >= LEAST_RUN:
+        lengths.insert(0, (lengths[0] + 1) // 2)
+    return lengths
 
 
 def least_runs(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -42,33 +52,34 @@ def least_runs(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def spans_of(words: Words, window: int) -> tuple[np.ndarray, ...]:
-    """Document, first window, number of windows, run hash and span hash of every span."""
-    half = (window + 1) // 2
-    hashes = words.run_hashes(half)
-    least = least_runs(hashes, window - half + 1)
-    starts = np.flatnonzero(words.room()[: len(least)] >= window)
+    """Document, first window, number of windows and span hash of every span, then its run's hash on each level."""
+    levels = [(words.run_hashes(n), n) for n in run_lengths(window)]
+    least = [least_runs(hashes, window - n + 1) for hashes, n in levels]
+    starts = np.flatnonzero(words.room()[: len(least[0])] >= window)
     if not len(starts):
-        return (np.zeros(0, np.int64),) * 5
-    run = least[starts]
+        return (np.zeros(0, np.int64),) * (4 + len(levels))
+    runs = [low[starts] for low in least]
     new = np.ones(len(starts), bool)
-    new[1:] = (run[1:] != run[:-1]) | (starts[1:] != starts[:-1] + 1)
+    new[1:] = starts[1:] != starts[:-1] + 1
+    for run in runs:
+        new[1:] |= run[1:] != run[:-1]
     at = np.flatnonzero(new)
     n = np.diff(np.append(at, len(starts)))
     start = starts[at]
     doc = spread_docs(words.first)[start]
     span = words.sums.ranges(start, start + n + window - 1)
-    return doc, start - words.first[doc], n, hashes[run[at]].view(np.int64), span.view(np.int64)
+    return doc, start - words.first[doc], n, span.view(np.int64), *[hashes[run[at]].view(np.int64) for (hashes, _), run in zip(levels, runs, strict=True)]
 
 
 def find_spans(window: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, offsets in chunks(batch, "text"):
-                doc, start, n, run, span = spans_of(Words(data, offsets), window)
+                doc, start, n, span, *runs = spans_of(Words(data, offsets), window)
                 ids = [part.column(k).take(pa.array(doc)) for k in KEYS]
                 yield pa.RecordBatch.from_arrays(
-                    [*ids, *map(pa.array, (start.astype(np.int32), n.astype(np.int32), run, span))],
-                    [*KEYS, "start", "n", "run", "span"],
+                    [*ids, *map(pa.array, (start.astype(np.int32), n.astype(np.int32), span, *runs))],
+                    [*KEYS, "start", "n", "span", *[f"run{words}" for words in run_lengths(window)]],
                 )
 
     return scan
@@ -143,11 +154,15 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     spark_type = docs.schema["doc_id"].dataType.simpleString()
     ids = f"doc_id {spark_type}, text_key long"
     docs = docs.select(*KEYS, "text").filter("doc_id IS NOT NULL")
-    spans = docs.mapInArrow(find_spans(window), f"{ids}, start int, n int, run long, span long")
-    # Texts are scanned twice: most runs stand in one document only, so storing all spans costs more.
-    runs = spans.groupBy("run").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    runs = written(runs.filter("high > low").select("run"), "repeated-runs")
-    found = written(spans.join(runs, "run", "left_semi"), "repeated-spans")
+    levels = [f"run{words}" for words in run_lengths(window)]
+    # Texts are scanned twice for the first level: most runs stand in one document only,
+    # so storing all spans costs more.
+    found = docs.mapInArrow(find_spans(window), f"{ids}, start int, n int, span long, {', '.join(f'{run} long' for run in levels)}")
+    for run in levels:
+        runs = found.groupBy(run).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+        runs = written(runs.filter("high > low").select(run), "repeated-runs")
+        found = written(found.join(runs, run, "left_semi"), "repeated-spans")
+    found = found.select(*KEYS, "start", "n", "span", F.col(levels[-1]).alias("run"))
     # One row per different span: its earliest occurrence, and whether others follow.
     spans = found.groupBy("run", "span").agg(
         F.min(F.struct(*KEYS, "start", "n")).alias("origin"), F.max("doc_id").alias("last")

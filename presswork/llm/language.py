@@ -119,11 +119,11 @@ def _spectra_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train(docs: DataFrame) -> LanguageModel | None:
     """Fit to a sample of ``docs`` (doc_id, text, lang); None if no text has a language.
 
-    About ``TRAINING_SEGMENTS`` texts of every language are chosen by a hash of the
+    About ``TRAINING_SEGMENTS`` different texts of every language are chosen by a hash of the
     text, and one segment of each is used.
     """
     known = docs.filter("lang IS NOT NULL AND trim(text) != ''").select("lang", "text")
-    share = F.least(F.lit(1.0), F.lit(TRAINING_SEGMENTS) / F.count("*"))
+    share = F.least(F.lit(1.0), F.lit(TRAINING_SEGMENTS) / F.approx_count_distinct("text"))
     bounds = known.groupBy("lang").agg((share * (1 << 30)).alias("bound"))
     chosen = known.join(F.broadcast(bounds), "lang").filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("bound"))
     chosen = chosen.select("lang", "text").dropDuplicates(["text", "lang"])

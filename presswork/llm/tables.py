@@ -9,8 +9,9 @@ from presswork.session import work_dir
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BLANKS = "\x20\x09\x0a\x0b\x0c\x0d"
-# Rows of up to about 100 bytes; larger tables are joined by a shuffle.
+# A table within both bounds may be broadcast; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 500_000
+BROADCAST_FILE_BYTES = 16 << 20
 # Everything in ASCII that is neither a digit nor a letter.
 NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -27,8 +28,9 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 def small(table: DataFrame) -> DataFrame:
-    """Mark a written table of narrow rows for broadcast if it has few of them."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+    """Mark a written table for broadcast if it has few rows and small files."""
+    file_bytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    return F.broadcast(table) if file_bytes <= BROADCAST_FILE_BYTES and table.count() <= BROADCAST_ROWS else table
 
 
 def ascii_lower(text: Column | str) -> Column:

@@ -205,6 +205,12 @@ def test_rare_languages_are_learned_too(spark):
     assert all(r.lang_pred == r.doc_id[:4] for r in found)
 
 
+def test_a_language_of_few_texts_and_many_copies_is_learned(spark):
+    texts = [(i, f"kora milu tane {i} soba", "xx") for i in range(300)] + [(i, "zwick pfarg stulm grenz", "yy") for i in range(20_000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    assert language.train(docs).languages == ["xx", "yy"]
+
+
 def test_benchmark_windows_are_found(spark, docs, rows, nothing):
     passage = " ".join(rows[4][1].split()[10:30]).upper()
     items = spark.createDataFrame([(1, passage), (2, "été öl"), (3, None), (4, "")], "item_id long, text string")

@@ -29,7 +29,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 def small(table: DataFrame) -> DataFrame:
     """Mark a written table for broadcast if it has few rows and small files."""
-    file_bytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    file_bytes = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return F.broadcast(table) if file_bytes <= BROADCAST_FILE_BYTES and table.count() <= BROADCAST_ROWS else table
 
 

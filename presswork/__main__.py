@@ -7,7 +7,7 @@
 
 ``JOB`` is any function of :mod:`presswork.jobs` (``end_to_end_classification``,
 ``metric_report``, ``issue_report`` ...); ``DATA_DIR`` holds the archive tables;
-the result is written to ``OUT_PATH``, replacing what is there.  ``archive_run``
+the result is written to ``OUT_PATH``, a new folder.  ``archive_run``
 goes from the issues and a publisher directory in CSV to a trained model and both
 reports, all in ``OUT_PATH``; ``score_unseen`` scores the rest of the archive with that
 model.  CSV files have the dialect of :mod:`presswork.sources.csv`.  Without
@@ -75,7 +75,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.format == "csv":
         write_csv(result, args.out_path)
     else:
-        result.write.mode("overwrite").parquet(args.out_path)
+        result.write.parquet(args.out_path)
 
 
 if __name__ == "__main__":

@@ -86,8 +86,8 @@ def dedupe_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted, rejected = corp.validate_issues(tb.read_issues(spark, data_dir))
     root = work_dir(spark, "issues-validation")
-    accepted.write.mode("overwrite").parquet(f"{root}/clean")
-    rejected.write.mode("overwrite").parquet(f"{root}/quarantine")
+    accepted.write.parquet(f"{root}/clean")
+    rejected.write.parquet(f"{root}/quarantine")
     return spark.read.parquet(f"{root}/quarantine")
 
 
@@ -102,8 +102,8 @@ def tag_labels_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted, rejected = cat.validate_catalogue(tb.read_catalogue(spark, data_dir), tb.read_issues(spark, data_dir))
     root = work_dir(spark, "catalogue-validation")
-    accepted.write.mode("overwrite").parquet(f"{root}/clean")
-    rejected.write.mode("overwrite").parquet(f"{root}/quarantine")
+    accepted.write.parquet(f"{root}/clean")
+    rejected.write.parquet(f"{root}/quarantine")
     return spark.read.parquet(f"{root}/quarantine")
 
 
@@ -224,13 +224,13 @@ def score_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     build = _build(spark, data_dir)
-    return trn.model_roundtrip(build, build.root)
+    return trn.model_roundtrip(build)
 
 
 def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     build = _build(spark, data_dir)
     scored, path = trn.train_and_score(build, build.root)
-    met.metric_report(scored).write.mode("overwrite").parquet(f"{build.root}/metric_report")
+    met.metric_report(scored).write.parquet(f"{build.root}/metric_report")
     return scored.select("series", "issue", "pos", "split", "issue_label", "p0", "p1", "max_prob", "prediction")
 
 
@@ -288,9 +288,10 @@ def refresh_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     build, model_path = _saved_model(spark, data_dir)
     table, stops = refresh.paragraph_table(spark, f"{build.root}/current"), _stops(spark, data_dir)
     model = trn.load_for_scoring(spark, model_path)
+    verdicts = refresh.current_verdicts(table)
     for load in refresh.loads_by_quarter(tb.read_issues(spark, data_dir)):
-        refresh.refresh_verdicts(table, load, stops, model, f"{build.root}/verdicts")
-    return spark.read.parquet(f"{build.root}/verdicts")
+        verdicts = refresh.refresh_verdicts(table, load, stops, model, work_dir(spark, "verdicts"))
+    return verdicts
 
 
 def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,9 +39,9 @@ def scores_table(spark: SparkSession, root: str, buckets: int = BUCKETS) -> Buck
 
 
 def merge_scores(table: BucketedTable, batch: DataFrame) -> None:
-    """Merge ``batch`` into ``table``; folders without a row that changes are left alone."""
+    """Merge ``batch`` into ``table``; parts without a row that changes are not written."""
     latest = latest_per_key(batch.select(*COLUMNS))
-    if not table.exists():
+    if not table.folders:
         table.replace(latest)
         return
     incoming = stored(latest, "scores-incoming")

@@ -39,7 +39,7 @@ def held_out_scores(
             scored = mdl.with_probability_array(model.transform(featuriser.transform(own)))
         else:
             scored = own.withColumn("probability", F.lit(None).cast("array<double>"))
-        scored.select(*SCORED, "probability").write.mode("overwrite").parquet(f"{out_path}/fold={fold}")
+        scored.select(*SCORED, "probability").write.parquet(f"{out_path}/fold={fold}")
     return paragraphs.sparkSession.read.parquet(out_path)
 
 
@@ -49,7 +49,7 @@ def cross_validate(paragraphs: DataFrame, out_dir: str, folds: int = FOLDS) -> D
     The scores and their metric report are stored under ``out_dir``.
     """
     scores = held_out_scores(paragraphs, f"{out_dir}/held_out", folds)
-    met.metric_report(scores).write.mode("overwrite").parquet(f"{out_dir}/metric_report")
+    met.metric_report(scores).write.parquet(f"{out_dir}/metric_report")
     scored = F.count("p0") > 0
     return with_probability_columns(scores).groupBy("series", "fold").agg(
         F.count(F.lit(1)).alias("n"),

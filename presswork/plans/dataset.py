@@ -143,17 +143,17 @@ def build_paragraph_dataset(
 ) -> DatasetBuild:
     """Run the dataset build and return handles to its stored tables."""
     build = DatasetBuild(spark, out_dir.rstrip("/"), params)
-    cat.tag_labels(catalogue, params.rules).write.mode("overwrite").parquet(build.labels_path)
+    cat.tag_labels(catalogue, params.rules).write.parquet(build.labels_path)
     stops = stop_words_for_cleaning(stop_words)
-    labelled_paragraphs(issues, build.labels(), stops, params).write.mode("overwrite").parquet(build.cleaned_path)
+    labelled_paragraphs(issues, build.labels(), stops, params).write.parquet(build.cleaned_path)
     cleaned = build.cleaned()
     if cleaned.isEmpty():
         raise EmptyDataset(f"no issue of {params.year} has a labelled publisher and a paragraph to keep")
     model = feat.fit_featuriser(cleaned, params.features)
-    model.write().overwrite().save(build.featuriser_path)
+    model.write().save(build.featuriser_path)
     featurised = model.transform(cleaned).select(*DATASET_COLUMNS, params.features.features_col)
-    featurised.write.mode("overwrite").partitionBy("split", "issue_label").parquet(build.paragraphs_path)
-    class_balance(build.dataset()).write.mode("overwrite").parquet(build.class_balance_path)
+    featurised.write.partitionBy("split", "issue_label").parquet(build.paragraphs_path)
+    class_balance(build.dataset()).write.parquet(build.class_balance_path)
     return build
 
 

@@ -58,5 +58,5 @@ def end_to_end(
     build = build_paragraph_dataset(spark, issues, catalogue, stop_words, f"{out_dir}/dataset", dataset_params)
     scored, _ = train_and_score(build, out_dir, training_params)
     verdicts_path = f"{out_dir}/verdicts"
-    publisher_verdicts(scored).write.mode("overwrite").parquet(verdicts_path)
+    publisher_verdicts(scored).write.parquet(verdicts_path)
     return spark.read.parquet(verdicts_path)

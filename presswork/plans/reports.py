@@ -33,25 +33,25 @@ def issue_report(scores: DataFrame, out_dir: str, params: ReportParams = ReportP
     spark = scores.sparkSession
     sure = stored(rep.confident(scores, params.threshold), "confident")
     top = rep.top_of(sure, params.top_k)
-    top.write.mode("overwrite").parquet(f"{out_dir}/top_confident")
+    top.write.parquet(f"{out_dir}/top_confident")
     wrong = rep.mistakes_of(sure)
-    wrong.write.mode("overwrite").parquet(f"{out_dir}/mistakes")
+    wrong.write.parquet(f"{out_dir}/mistakes")
     votes = rep.votes_of(sure)
-    votes.write.mode("overwrite").parquet(f"{out_dir}/votes")
+    votes.write.parquet(f"{out_dir}/votes")
     stored_votes = spark.read.parquet(f"{out_dir}/votes")
     write_csv(rep.indexed_votes(stored_votes), f"{out_dir}/votes_indexed_csv")
-    rep.vote_summary(stored_votes).write.mode("overwrite").parquet(f"{out_dir}/vote_summary")
+    rep.vote_summary(stored_votes).write.parquet(f"{out_dir}/vote_summary")
     top_stored = spark.read.parquet(f"{out_dir}/top_confident")
-    dist.histogram(top_stored, "p0", params.bins).write.mode("overwrite").parquet(f"{out_dir}/top_histogram")
+    dist.histogram(top_stored, "p0", params.bins).write.parquet(f"{out_dir}/top_histogram")
     wrong_stored = spark.read.parquet(f"{out_dir}/mistakes")
-    dist.histogram(wrong_stored, "p0", params.bins).write.mode("overwrite").parquet(f"{out_dir}/mistake_histogram")
+    dist.histogram(wrong_stored, "p0", params.bins).write.parquet(f"{out_dir}/mistake_histogram")
     return stored_votes
 
 
 def series_report(scores: DataFrame, out_dir: str, params: ReportParams = ReportParams()) -> DataFrame:
     spark = scores.sparkSession
     reps = grp.group_representative(scores, "series", params.verdict_cut)
-    reps.write.mode("overwrite").parquet(f"{out_dir}/verdicts")
+    reps.write.parquet(f"{out_dir}/verdicts")
     hist = dist.grouped_histogram(scores.selectExpr("series", "get(probability, 0) AS p0"), "p0", ["series"], params.bins)
-    hist.write.mode("overwrite").parquet(f"{out_dir}/series_histograms")
+    hist.write.parquet(f"{out_dir}/series_histograms")
     return spark.read.parquet(f"{out_dir}/verdicts")

@@ -76,6 +76,6 @@ def tune_classifier(
     classifier = mdl.fit_classifier(stored(words.transform(train).select(*columns), "training-features"), replace(params, reg_param=best))
     mdl.save_model(mdl.classifier_pipeline(words, classifier), f"{out_dir}/model")
     test = mdl.load_model(f"{out_dir}/model").transform(paragraphs.where(F.col("split") == "test"))
-    met.metric_report(mdl.with_probability_array(test)).write.mode("overwrite").parquet(f"{out_dir}/metric_report")
+    met.metric_report(mdl.with_probability_array(test)).write.parquet(f"{out_dir}/metric_report")
     rows = [(p, *((found[p].n, found[p].log_loss, found[p].accuracy) if p in found else (0, None, None)), p == best) for p in penalties]
     return paragraphs.sparkSession.createDataFrame(rows, "penalty double, n bigint, log_loss double, accuracy double, chosen boolean")

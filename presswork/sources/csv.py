@@ -45,9 +45,9 @@ def _texts(df: DataFrame, change) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as header CSV under ``path``, replacing what is there."""
+    """Write ``df`` as header CSV in the new folder ``path``."""
     escaped = _texts(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
-    escaped.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    escaped.write.options(**WRITE_OPTIONS).csv(path)
     return path
 
 

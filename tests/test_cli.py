@@ -25,6 +25,8 @@ def test_runner_writes_the_job_result(spark, tiny_dir, tmp_path):
 
 def test_csv_results_keep_every_value(spark, tiny_dir, tmp_path):
     main(["catalogue_csv_roundtrip", tiny_dir, str(tmp_path / "directory"), "--format", "csv"])
+    with pytest.raises(Exception, match="already exists"):
+        main(["score_bands", tiny_dir, str(tmp_path / "directory")])
     back = read_csv(spark, str(tmp_path / "directory"), schemas.CATALOGUE)
     assert sorted(map(repr, back.collect())) == sorted(map(repr, tb.read_catalogue(spark, tiny_dir).collect()))
 

@@ -49,12 +49,26 @@ def test_training_summary(spark, trained):
 
 def test_save_and_reload_keep_scores(trained):
     build, _, _ = trained
-    rows = trn.model_roundtrip(build, f"{build.root}/roundtrip").collect()
+    rows = trn.model_roundtrip(build).collect()
     assert rows
     for r in rows:
         assert r.p1_after == pytest.approx(r.p1_before, rel=1e-12, abs=0)
 
 
+def test_saved_models_are_never_replaced(trained):
+    build, _, model_path = trained
+    with pytest.raises(Exception, match="already exists"):
+        mdl.save_model(mdl.load_model(model_path), model_path)
+    assert len(mdl.load_model(model_path).stages) > 1
+
+
+def test_stored_paragraphs_get_scores(spark, tiny_dir, trained):
+    build, _, _ = trained
+    rows = jobs.score_paragraphs(spark, tiny_dir).collect()
+    assert len(rows) == build.dataset().count()
+    assert all(r.max_prob == max(r.p0, r.p1) and r.prediction == float(r.p1 > r.p0) for r in rows)
+
+
 def test_one_class_training_set_is_refused(trained):
     build, _, _ = trained
     only_zero = build.train().where(F.col("issue_label") == 0.0)

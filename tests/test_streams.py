@@ -79,9 +79,8 @@ def test_clean_stream_replayed_batch_replaces_its_output(spark, small_dir, tmp_p
         entries = [json.loads(line) for line in log if line.startswith("{")]
     first_file = spark.read.schema(issues.schema).parquet(*[e["path"] for e in entries if e["batchId"] == 0])
     # Batch 0 runs again on its input, as after a failure before its commit was recorded.
-    stream_clean._write_batch(stops, f"{out}/paragraphs")(first_file, 0)
-    after = _rows(spark.read.parquet(f"{out}/paragraphs").select(*stream_clean.OUTPUT))
-    assert after == before
+    stream_clean._write_batch(stops, stream_clean.paragraph_table(spark, out))(first_file, 0)
+    assert _rows(stream_clean.paragraph_table(spark, out).read()) == before
 
 
 def test_vote_stream_equals_batch_votes(spark, small_dir, tmp_path):
@@ -101,36 +100,40 @@ def test_upsert_stream_equals_batch_merge_and_replay_is_harmless(spark, small_di
     batch = ups.latest_per_key(scores)
     assert _rows(result) == _rows(batch)
     table = ups.scores_table(spark, f"{out}/current")
-    before = _files(table.current)
+    before = _files(table.root)
     ups.merge_scores(table, scores)
-    assert _rows(table.read()) == _rows(batch) and _files(table.current) == before
+    assert _rows(table.read()) == _rows(batch) and _files(table.root) == before
 
 
 def _files(folder):
     return {(str(f.relative_to(folder)), f.stat().st_mtime_ns) for f in Path(folder.removeprefix("file:")).rglob("*/part-*")}
 
 
-def test_a_merge_rewrites_only_the_folders_it_changes(spark, small_dir, tmp_path):
+def test_a_merge_writes_only_the_parts_it_changes(spark, small_dir, tmp_path):
     scores = tb.read_paragraph_scores(spark, small_dir)
     table = ups.scores_table(spark, str(tmp_path / "scores"))
     ups.merge_scores(table, scores)
-    before = _files(table.current)
+    before, snapshot = _files(table.root), table.read()
     one = stored(scores.limit(1).withColumn("scored_at", F.timestamp_add("year", F.lit(5), "scored_at")), "one")
     ups.merge_scores(table, one)
-    changed = _files(table.current) ^ before
-    assert len({name.split("/")[0] for name, _ in changed}) == 1
+    after = _files(table.root)
+    assert before < after and len({name.rpartition("/")[0] for name, _ in after - before}) == 1
+    assert _rows(snapshot) == _rows(ups.latest_per_key(scores))
     assert _rows(table.read()) == _rows(ups.latest_per_key(scores.unionByName(one)))
 
 
-def test_an_exchange_that_was_cut_short_is_finished(spark, tmp_path):
+def test_an_update_that_was_cut_short_does_not_count(spark, tmp_path):
     schema = spark.range(1).selectExpr("id", "'' text").schema
     table = BucketedTable(spark, str(tmp_path / "t"), schema, ["id"], buckets=4)
     table.replace(spark.range(100).selectExpr("id", "'old' text"))
-    table._exchange = lambda: None  # the driver is lost before the folders are exchanged
-    table.update(stored(spark.range(3).selectExpr("id", "'new' text"), "news"))
-    assert table.read().where("text = 'new'").count() == 0
+    news = stored(spark.range(3).selectExpr("id", "'new' text"), "news")
+    table.update(news)
+    (tmp_path / "t" / "update=2" / "_SUCCESS").unlink()  # as if Spark had been lost before the end
     again = BucketedTable(spark, str(tmp_path / "t"), schema, ["id"], buckets=4)
-    assert again.read().count() == 100 and again.read().where("text = 'new'").count() == 3
+    assert again.read().count() == 100 and again.read().where("text = 'new'").count() == 0
+    again.update(news)
+    for whole in (again, BucketedTable(spark, str(tmp_path / "t"), schema, ["id"], buckets=4)):
+        assert whole.read().count() == 100 and whole.read().where("text = 'new'").count() == 3
 
 
 def test_upsert_batches_in_any_order(spark, small_dir, tmp_path):

@@ -52,8 +52,8 @@ def _best(score: Column, carried: list[str]) -> Column:
 REPRESENTATIVE_TIES = ["issue", "pos", "scored_at", "date"]
 
 
-def group_representative(scores: DataFrame, key: str = "series", cut: float = VERDICT_CUT) -> DataFrame:
-    """Per group: verdict, mean ranking score and the paragraph that shows the verdict best.
+def representatives(scores: DataFrame, key: str = "series", cut: float = VERDICT_CUT) -> DataFrame:
+    """Per group: verdict, mean class-0 and ranking scores, and the paragraph that shows the verdict best.
 
     The ranking score is ``p0`` in verdict-0 groups and ``p1`` in verdict-1 groups; ties
     go by issue, pos, scored_at, date and text.  Both candidates, both means and the
@@ -71,7 +71,8 @@ def group_representative(scores: DataFrame, key: str = "series", cut: float = VE
     verdict = verdict_of(F.col("mean_p0"), cut)
     chosen = F.when(verdict == 0, F.col("best0")).otherwise(F.col("best1"))
     mean_score = F.when(verdict == 0, F.col("mean_p0")).otherwise(F.col("mean_p1"))
-    winners = stored(agg.select(key, verdict.alias("verdict"), mean_score.alias("mean_score"), chosen.alias("best")), "winners")
+    winners = agg.select(key, verdict.alias("verdict"), "mean_p0", mean_score.alias("mean_score"), chosen.alias("best"))
+    winners = stored(winners, "winners")
     places = winners.select(F.col(key).alias("_key"), F.col("verdict").alias("_verdict"), F.col("best").alias("_best"))
     own_score = F.when(F.col("_verdict") == 0, F.col("p0")).otherwise(F.col("p1"))
     same = [F.col(c).eqNullSafe(F.col(f"_best.{c}")) for c in REPRESENTATIVE_TIES]
@@ -83,6 +84,7 @@ def group_representative(scores: DataFrame, key: str = "series", cut: float = VE
     return winners.join(texts, F.col(key).eqNullSafe(F.col("_key")), "left").select(
         key,
         "verdict",
+        "mean_p0",
         "mean_score",
         "best.issue",
         "best.pos",
@@ -92,6 +94,11 @@ def group_representative(scores: DataFrame, key: str = "series", cut: float = VE
     )
 
 
+def group_representative(scores: DataFrame, key: str = "series", cut: float = VERDICT_CUT) -> DataFrame:
+    """Per group: verdict, mean ranking score and the paragraph that shows the verdict best."""
+    return representatives(scores, key, cut).drop("mean_p0")
+
+
 def _top_by(p: DataFrame, score: str, k: int, key: str, ties: list[str]) -> DataFrame:
     order = [F.col(score).desc()] + [F.col(t).asc_nulls_first() for t in ties]
     rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))

@@ -10,39 +10,16 @@ verdict's class.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from presswork.operators.groups import VERDICT_CUT, verdict_of
+from presswork.operators.groups import VERDICT_CUT, representatives
 from presswork.plans.dataset import DatasetParams, build_paragraph_dataset
 from presswork.plans.training import TrainingParams, train_and_score
 
-TIES = ["issue", "pos", "cleaned_paragraph"]
-
-
-def _best(score: str):
-    s = F.col(score)
-    return F.min(F.when(s.isNotNull(), F.struct((-s).alias("neg"), *TIES, s.alias("score"))))
-
 
 def publisher_verdicts(scored: DataFrame, key: str = "series", cut: float = VERDICT_CUT) -> DataFrame:
-    """``key, verdict, mean_p0, issue, pos, cleaned_paragraph, score`` from model-scored rows.
-
-    One aggregation yields the mean and both candidate representatives;
-    ties between equal scores go to the smaller issue, then pos.
-    """
-    agg = scored.groupBy(key).agg(
-        F.avg("p0").alias("mean_p0"), _best("p0").alias("best0"), _best("p1").alias("best1")
-    )
-    verdict = verdict_of(F.col("mean_p0"), cut)
-    chosen = F.when(verdict == 0, F.col("best0")).otherwise(F.col("best1"))
-    return agg.select(
-        key,
-        verdict.alias("verdict"),
-        "mean_p0",
-        chosen["issue"].alias("issue"),
-        chosen["pos"].alias("pos"),
-        chosen["cleaned_paragraph"].alias("cleaned_paragraph"),
-        chosen["score"].alias("score"),
+    """``key, verdict, mean_p0, issue, pos, cleaned_paragraph, score`` from model-scored rows."""
+    return representatives(scored, key, cut).select(
+        key, "verdict", "mean_p0", "issue", "pos", "cleaned_paragraph", "score"
     )
 
 

@@ -13,6 +13,7 @@ import pytest
 
 from presswork import jobs
 from presswork.operators import groups
+from presswork.plans import end_to_end
 from presswork.session import stored
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -97,7 +98,8 @@ def test_representatives_are_picked_without_their_text(spark, small_dir, monkeyp
     plans = []
     monkeypatch.setattr(groups, "stored", lambda df, name: plans.append(_plan(df)) or stored(df, name))
     jobs.group_representative(spark, small_dir)
-    assert len(plans) == 1 and "cleaned_paragraph" not in plans[0]
+    end_to_end.publisher_verdicts(jobs._scores(spark, small_dir))
+    assert len(plans) == 2 and not any("cleaned_paragraph" in plan for plan in plans)
 
 
 def test_group_histograms_need_no_global_sort(spark, small_dir):

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.functions.probability import class_probability, with_probability_columns
+from presswork.operators import calibration, comparison, coverage
 from presswork.operators import catalogue as cat
-from presswork.operators import comparison
 from presswork.operators import corpus as corp
 from presswork.operators import distributions as dist
 from presswork.operators import features as feat
@@ -91,6 +91,10 @@ def validate_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/quarantine")
 
 
+def archive_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.archive_gaps(tb.read_issues(spark, data_dir))
+
+
 def tag_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(_labels(spark, data_dir), "labels")
 
@@ -398,6 +402,18 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 # Metrics
 
 
+def calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calibration.calibration_curve(_scores(spark, data_dir))
+
+
+def confidence_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calibration.confidence_tradeoff(_scores(spark, data_dir))
+
+
+def recalibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calibration.recalibrated_scores(_scores(spark, data_dir))
+
+
 def class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return met.class_scores(_scores(spark, data_dir))
 

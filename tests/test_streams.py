@@ -12,6 +12,7 @@ from presswork.operators import reports as rep
 from presswork.operators import upsert as ups
 from presswork.operators.paragraphs import clean_paragraphs, stop_word_list
 from presswork.session import stored
+from presswork.sources import bucketed
 from presswork.sources import tables as tb
 from presswork.sources.bucketed import BucketedTable
 from presswork.streaming import clean as stream_clean
@@ -136,6 +137,22 @@ def test_an_update_that_was_cut_short_does_not_count(spark, tmp_path):
         assert whole.read().count() == 100 and whole.read().where("text = 'new'").count() == 3
 
 
+def test_a_merge_writes_only_the_rows_it_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bucketed, "MOST_CHANGES", 3)
+    schema = spark.range(1).selectExpr("id", "'' text").schema
+    table = BucketedTable(spark, str(tmp_path / "t"), schema, ["id"], buckets=1)
+    table.replace(spark.range(100).selectExpr("id", "'0' text"))
+    for text in "12":  # the same three rows change twice, then a part is written whole
+        table.update(stored(spark.range(3).selectExpr("id", f"'{text}' text"), "news"))
+        written = spark.read.parquet(f"{table.root}/update={table.updates}")
+        assert written.where("text IS NOT NULL").count() == 3 and written.count() == 6
+    table.update(stored(spark.range(2, 4).selectExpr("id", "'3' text"), "news"))
+    assert spark.read.parquet(f"{table.root}/update={table.updates}").count() == 100
+    for whole in (table, BucketedTable(spark, table.root, schema, ["id"], buckets=1)):
+        assert {(r.id, r.text) for r in whole.read().where("text > '0'").collect()} == {(0, "2"), (1, "2"), (2, "3"), (3, "3")}
+        assert whole.read().count() == 100
+
+
 def test_upsert_batches_in_any_order(spark, small_dir, tmp_path):
     scores = tb.read_paragraph_scores(spark, small_dir)
     early = scores.where(F.col("scored_at") < "2025-11-01")

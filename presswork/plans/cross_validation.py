@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from multiprocessing.pool import ThreadPool
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.functions.hashing import md5_unit
@@ -13,6 +18,9 @@ from presswork.operators import model as mdl
 from presswork.operators.groups import verdict_of
 
 FOLDS = 5
+# Fits that run at the same time: one alone leaves cores idle between its many short jobs,
+# but each keeps its training rows in memory.
+PARALLEL_FITS = 2
 SCORED = ["series", "issue", "date", "pos", "issue_label", "cleaned_paragraph"]
 
 
@@ -21,25 +29,34 @@ def fold_of(series: Column, folds: int = FOLDS, seed: int = 0) -> Column:
     return F.floor(md5_unit(F.concat(F.lit(f"{seed}:"), series)) * folds).cast("int")
 
 
+def fit_at_once(spark: SparkSession, fit: Callable[[Any], Any], cases: list) -> list:
+    """``fit`` of each of ``cases``, a few at a time, in their order."""
+    with ThreadPool(PARALLEL_FITS) as pool:
+        return pool.map(inheritable_thread_target(spark)(fit), cases, chunksize=1)
+
+
 def held_out_scores(
     paragraphs: DataFrame, out_path: str, folds: int = FOLDS, seed: int = 0, params: mdl.ModelParams = mdl.ModelParams()
 ) -> DataFrame:
     """Class probabilities of every row of stored ``paragraphs``, by the model of the other folds.
 
-    Word weights and classifier are fitted anew for each fold.  Where the other folds
-    lack one of the classes, ``probability`` is NULL.
+    Word weights and classifier are fitted anew for each fold, on word counts that all folds
+    share.  Where the other folds lack one of the classes, ``probability`` is NULL.
     """
-    rows = paragraphs.withColumn("fold", fold_of(F.col("series"), folds, seed))
-    for fold in range(folds):
+    rows = feat.filled_bucket_counts(paragraphs.withColumn("fold", fold_of(F.col("series"), folds, seed)), [*SCORED, "fold"])
+
+    def write_scores(fold: int) -> None:
         own, others = rows.where(F.col("fold") == fold), rows.where(F.col("fold") != fold)
         train = others.where(F.col(params.label_col).isin(*params.classes))
         if train.select(params.label_col).distinct().count() == len(params.classes):
-            featuriser = feat.fit_featuriser(others)
-            model = mdl.fit_classifier(featuriser.transform(train).select(params.features_col, params.label_col), params)
-            scored = mdl.with_probability_array(model.transform(featuriser.transform(own)))
+            weights = feat.idf().fit(others)
+            model = mdl.fit_on_filled_buckets(weights.transform(train), params)
+            scored = mdl.with_probability_array(model.transform(weights.transform(own)))
         else:
             scored = own.withColumn("probability", F.lit(None).cast("array<double>"))
         scored.select(*SCORED, "probability").write.parquet(f"{out_path}/fold={fold}")
+
+    fit_at_once(paragraphs.sparkSession, write_scores, list(range(folds)))
     return paragraphs.sparkSession.read.parquet(out_path)
 
 

@@ -5,8 +5,11 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from presswork import jobs
+from presswork.operators import features as feat
+from presswork.operators import model as mdl
 from presswork.operators import terms
 from presswork.plans import archive, cross_validation
 from presswork.session import work_dir
@@ -79,3 +82,20 @@ def test_held_out_publishers(spark):
     one_sided = spark.createDataFrame([r for r in rows if r[4] == 0.0], schema)
     alone = cross_validation.cross_validate(one_sided, work_dir(spark, "folds")).collect()
     assert all(r.n == 3 and r.n_correct is None and r.mean_p0 is None and r.verdict is None for r in alone)
+
+
+def test_folds_share_one_hashing_of_the_text(spark, monkeypatch):
+    """Made-up paragraphs: more folds don't hash texts more often, and scores equal those of a model over all buckets."""
+    rows = [(f"s{k}", f"i{k}", None, n, float(k % 2), f"{'tariff' if k % 2 else 'union'}, senate word{k * n % 5}, ") for k in range(12) for n in range(3)]
+    table = spark.createDataFrame(rows, "series string, issue string, date date, pos int, issue_label double, cleaned_paragraph string")
+    hashings, params = [], mdl.ModelParams(reg_param=0.1)
+    with monkeypatch.context() as patched:
+        hashing_tf = feat.hashing_tf
+        patched.setattr(feat, "hashing_tf", lambda *a: hashings.append(a) or hashing_tf(*a))
+        scores = cross_validation.held_out_scores(table, work_dir(spark, "folds"), params=params)
+    assert len(hashings) == 2
+    own = cross_validation.fold_of(F.col("series")) == scores.first().fold
+    words = feat.fit_featuriser(table.where(~own))
+    expected = mdl.class_columns(mdl.fit_classifier(words.transform(table.where(~own)), params).transform(words.transform(table.where(own))))
+    found = {(r.series, r.pos): r.probability[0] for r in scores.where(own).collect()}
+    assert found == pytest.approx({(r.series, r.pos): r.p0 for r in expected.collect()}, abs=1e-4)

@@ -4,22 +4,18 @@ from __future__ import annotations
 
 from dataclasses import replace
 from functools import reduce
-from multiprocessing.pool import ThreadPool
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presswork.operators import features as feat
 from presswork.operators import metrics as met
 from presswork.operators import model as mdl
-from presswork.plans.cross_validation import fold_of
+from presswork.plans.cross_validation import fit_at_once, fold_of
 from presswork.session import stored
 
 PENALTIES = (0.0, 0.01, 0.1)
 LEAST_PROBABILITY = 1e-15
-# Fits that run at the same time; each has many short jobs.
-PARALLEL_FITS = 4
 
 
 def held_out_losses(train: DataFrame, penalties: tuple[float, ...], params: mdl.ModelParams) -> DataFrame:
@@ -28,7 +24,7 @@ def held_out_losses(train: DataFrame, penalties: tuple[float, ...], params: mdl.
     Folds whose other rows lack one of the classes are left out.
     """
     label = params.label_col
-    rows = train.withColumn("fold", fold_of(F.col("series")))
+    rows = feat.filled_bucket_counts(train.withColumn("fold", fold_of(F.col("series"))), ["fold", label])
     labels: dict[int, set] = {}
     for r in rows.select("fold", label).distinct().collect():  # two labels for each fold
         labels.setdefault(r[0], set()).add(r[1])
@@ -36,21 +32,18 @@ def held_out_losses(train: DataFrame, penalties: tuple[float, ...], params: mdl.
     for fold in sorted(labels):
         if len(set().union(*[labels[other] for other in labels if other != fold])) == len(params.classes):
             others = rows.where(F.col("fold") != fold)
-            words = feat.fit_featuriser(others)
-            columns = [params.features_col, label]
-            known = stored(words.transform(others).select(*columns), "known-publishers")
-            unseen = stored(words.transform(rows.where(F.col("fold") == fold)).select(*columns), "unseen-publishers")
+            weights = feat.idf().fit(others)
+            known, unseen = weights.transform(others), weights.transform(rows.where(F.col("fold") == fold))
             fits += [(penalty, known, unseen) for penalty in penalties]
 
     def losses(fit: tuple) -> DataFrame:
         penalty, known, unseen = fit
-        scored = mdl.class_columns(mdl.fit_classifier(known, replace(params, reg_param=penalty)).transform(unseen))
+        scored = mdl.class_columns(mdl.fit_on_filled_buckets(known, replace(params, reg_param=penalty)).transform(unseen))
         p = F.when(F.col(label) == params.classes[0], F.col("p0")).otherwise(F.col("p1"))
         loss = -F.log(F.greatest(p, F.lit(LEAST_PROBABILITY)))
         return stored(scored.select(F.lit(penalty).alias("penalty"), loss.alias("loss"), (F.col("prediction") == F.col(label)).alias("correct")), "losses")
 
-    with ThreadPool(PARALLEL_FITS) as pool:
-        found = pool.map(inheritable_thread_target(train.sparkSession)(losses), fits)
+    found = fit_at_once(train.sparkSession, losses, fits)
     return reduce(DataFrame.union, found, train.sparkSession.createDataFrame([], "penalty double, loss double, correct boolean"))
 
 

@@ -42,7 +42,7 @@ def scored_stream(
     dated = corp.year_range(issues, year)
     joined = dated.join(labels.select("series"), "series", "inner")
     paragraphs = clean_paragraphs(joined, stop_words, keep=["series", "issue", "loaded_at"])
-    return mdl.class_columns(model.transform(paragraphs)).select(*OUTPUT.names)
+    return mdl.score_text(model, paragraphs).select(*OUTPUT.names)
 
 
 def start(

@@ -76,6 +76,17 @@ def test_one_class_training_set_is_refused(trained):
         mdl.fit_classifier(only_zero)
 
 
+def test_scores_equal_the_stored_stages_without_running_the_selector(trained):
+    build, _, model_path = trained
+    model, rows = mdl.load_model(model_path), build.dataset()
+    scored = mdl.classify(model, rows)
+    assert mdl.USED_FEATURES not in scored.columns
+    columns = ["series", "issue", "pos", "p0", "p1", "prediction"]
+    got, expected = (sorted(map(tuple, df.select(*columns).collect())) for df in (scored, mdl.class_columns(mdl.classifier_of(model).transform(rows))))
+    assert [g[:3] + g[5:] for g in got] == [e[:3] + e[5:] for e in expected]
+    assert max(abs(a - b) for g, e in zip(got, expected) for a, b in zip(g[3:5], e[3:5])) < 1e-9
+
+
 def test_stream_scores_equal_batch_scores(spark, tiny_dir, trained, tmp_path):
     from presswork.operators import catalogue as cat
     from presswork.operators import corpus as corp

@@ -44,6 +44,12 @@ def test_cleaning_examples(spark, paragraph, cleaned, kept, formatted):
         assert row["f"] == formatted
 
 
+def test_comma_format_runs_its_pattern_once(spark):
+    formatted = one_column(spark, ["senate , voted tariff", ", ,", "tariff "]).repartition(1).select(tx.comma_format("t").alias("f"))
+    assert sorted(r["f"] for r in formatted.collect()) == ["", "senate, voted tariff, ", "tariff, "]
+    assert formatted._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
+
+
 def test_stage_examples(spark):
     df = one_column(spark, ["The Senate met, and voted.", "alpha, beta, gamma"])
     assert [r[0] for r in df.select(tx.normalise("t")).collect()] == ["The Senate met,and voted", "alpha,beta,gamma"]
